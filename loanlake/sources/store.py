@@ -13,7 +13,10 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
 
 BRONZE_LOANS = "bronze_loan_daily"
 BRONZE_ATTRIBUTES = "bronze_attributes"
@@ -61,3 +64,100 @@ class Store:
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Store":
         return cls(fresh_dir(spark, "loanlake-store"))
+
+
+# Options that keep bronze CSV text byte for byte: no trimming on either
+# side, NULL as an empty unquoted field and an empty string as "".
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "emptyValue": '""',
+    "quote": '"',
+    "escape": '"',
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "encoding": "UTF-8",
+}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "mode": "PERMISSIVE"}
+
+PARTITION = "snapshot_date"
+
+
+def _partition_dir(root: str, day) -> str:
+    return f"{root.rstrip('/')}/{PARTITION}={day.isoformat()}"
+
+
+def write_snapshots(
+    df: DataFrame,
+    root: str,
+    months,
+    fmt: str = "parquet",
+    extra_partitions: tuple[str, ...] = (),
+    static: dict | None = None,
+) -> dict:
+    """Replace exactly the requested months of a snapshot-partitioned table.
+
+    ``df`` must hold only rows of ``months``.  One dynamic-overwrite write
+    replaces the partitions that receive rows; per-month row counts are
+    gathered during that same write with ``observe``, so nothing is scanned
+    twice.  A requested month that received no rows is then overwritten with
+    an empty dataset, so stale rows from an earlier run cannot survive.
+
+    ``extra_partitions`` are partition columns written before the snapshot
+    date (a label store keeps one folder per label definition); ``static``
+    names their values for this write, which scopes the clearing of empty
+    months to that definition.
+
+    Returns ``{month: rows written}`` for every requested month.
+    """
+    months = sorted(set(months))
+    spark = df.sparkSession
+    obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    if months:
+        counts = [F.count_if(F.col(PARTITION) == F.lit(m)).alias(f"m{i}") for i, m in enumerate(months)]
+    else:
+        counts = [F.count(F.lit(1)).alias("m_none")]
+    observed = df.observe(obs, *counts)
+    writer = (
+        observed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*extra_partitions, PARTITION)
+        .format(fmt)
+    )
+    if fmt == "csv":
+        writer = writer.options(**CSV_OPTIONS)
+    writer.save(root)
+    got = obs.get
+    written = {m: int(got.get(f"m{i}", 0) or 0) for i, m in enumerate(months)}
+
+    empty_schema = StructType([f for f in df.schema.fields if f.name not in (*extra_partitions, PARTITION)])
+    prefix = root.rstrip("/")
+    for name in extra_partitions:
+        prefix = f"{prefix}/{name}={(static or {})[name]}"
+    for m, n in written.items():
+        if n == 0:
+            empty = spark.createDataFrame([], empty_schema).write.mode("overwrite").format(fmt)
+            if fmt == "csv":
+                empty = empty.options(**CSV_OPTIONS)
+            empty.save(_partition_dir(prefix, m))
+    return written
+
+
+def read_snapshots(spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a snapshot-partitioned table with its declared schema.
+
+    The partition column comes from the folder names, so a filter on
+    ``snapshot_date`` prunes folders before any file is opened.  A table
+    that was never written reads as empty with the same columns.
+    """
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.options(**CSV_READ_OPTIONS)
+    try:
+        return reader.load(root)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
