@@ -35,3 +35,16 @@ def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
 def read_feeds(spark: SparkSession, feed_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(ledger, attributes, financials)`` from one feed folder."""
     return tuple(read_feed(spark, feed_dir, n) for n in (LEDGER, ATTRIBUTES, FINANCIALS))
+
+
+def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A feed delivered as header CSV files, read with its declared schema.
+
+    Nothing is inferred and nothing is trimmed: text comes back byte for
+    byte, an empty unquoted field is NULL and ``""`` is an empty string.
+    Partition folders under ``path`` (if any) are ignored.
+    """
+    from loanlake.sources.store import CSV_READ_OPTIONS
+
+    schema = FEED_SCHEMAS[name]
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path).select(*schema.names)
