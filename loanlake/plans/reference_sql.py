@@ -284,3 +284,71 @@ def _correlation() -> str:
 
 
 CORRELATION_MATRIX = _correlation()
+
+
+# Text that is wholly a decimal number (outer spaces allowed).
+_NUMERIC = "'^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)\\s*$'"
+_INTEGER = "'^\\s*[+-]?[0-9]+\\s*$'"
+
+
+def _num(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, {_NUMERIC}) THEN TRY_CAST(trim({c}) AS FLOAT) END"
+
+
+def _int(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, {_INTEGER}) THEN TRY_CAST(trim({c}) AS INTEGER) END"
+
+
+def _between(x: str, lo, hi) -> str:
+    return f"CASE WHEN {x} BETWEEN {lo} AND {hi} THEN {x} END"
+
+
+def _non_negative(x: str) -> str:
+    return f"CASE WHEN {x} >= 0 THEN {x} END"
+
+
+SILVER_FINANCIALS = f"""
+SELECT Customer_ID, Annual_Income, Monthly_Inhand_Salary, Num_Bank_Accounts, Num_Credit_Card, Interest_Rate,
+       Num_of_Loan, Type_of_Loan, Delay_from_due_date, Num_of_Delayed_Payment, Changed_Credit_Limit,
+       Num_Credit_Inquiries, Credit_Mix, Outstanding_Debt, Credit_Utilization_Ratio, Payment_of_Min_Amount,
+       Total_EMI_per_month, Amount_invested_monthly, Payment_Behaviour, Monthly_Balance, snapshot_date, landed_at,
+       CASE WHEN Changed_Credit_Limit > 0 THEN 1 ELSE 0 END AS credit_limit_increased,
+       credit_history_months,
+       CAST(CASE WHEN Annual_Income <> 0 THEN CAST(Outstanding_Debt AS DOUBLE) / CAST(Annual_Income AS DOUBLE) END
+            AS FLOAT) AS debt_to_income_ratio
+FROM (
+  SELECT Customer_ID,
+         CAST(round(CAST({_num('Annual_Income')} AS DOUBLE), 2) AS FLOAT) AS Annual_Income,
+         CAST(round(CAST(CAST(Monthly_Inhand_Salary AS FLOAT) AS DOUBLE), 2) AS FLOAT) AS Monthly_Inhand_Salary,
+         {_between('Num_Bank_Accounts', 0, 30)} AS Num_Bank_Accounts,
+         {_between('Num_Credit_Card', 0, 35)} AS Num_Credit_Card,
+         CASE WHEN Interest_Rate BETWEEN 2 AND 50 THEN CAST(Interest_Rate / 100.0 AS FLOAT) END AS Interest_Rate,
+         {_between(_int('Num_of_Loan'), 0, 15)} AS Num_of_Loan,
+         CASE WHEN Type_of_Loan = 'Not Specified' THEN NULL ELSE Type_of_Loan END AS Type_of_Loan,
+         {_non_negative('Delay_from_due_date')} AS Delay_from_due_date,
+         {_non_negative(_int('Num_of_Delayed_Payment'))} AS Num_of_Delayed_Payment,
+         {_non_negative(_num('Changed_Credit_Limit'))} AS Changed_Credit_Limit,
+         CAST(Num_Credit_Inquiries AS FLOAT) AS Num_Credit_Inquiries,
+         replace(Credit_Mix, '_', 'None') AS Credit_Mix,
+         {_num('Outstanding_Debt')} AS Outstanding_Debt,
+         CAST(Credit_Utilization_Ratio AS FLOAT) AS Credit_Utilization_Ratio,
+         Payment_of_Min_Amount,
+         CAST(Total_EMI_per_month AS FLOAT) AS Total_EMI_per_month,
+         {_num('Amount_invested_monthly')} AS Amount_invested_monthly,
+         replace(Payment_Behaviour, '!@9#%8', 'None') AS Payment_Behaviour,
+         CAST(Monthly_Balance AS FLOAT) AS Monthly_Balance,
+         snapshot_date, landed_at,
+         CAST(12 * {_int("string_split(Credit_History_Age, ' ')[1]")}
+              + {_int("string_split(Credit_History_Age, ' ')[4]")} AS INTEGER) AS credit_history_months
+  FROM features_financials WHERE {CALENDAR}
+)
+"""
+
+# Stored and streamed layers hold exactly the rows of the batch layers.
+STREAMING_BRONZE_LEDGER = BRONZE_LOAN_DAILY
+STREAMING_SILVER_LEDGER = SILVER_LOAN_DAILY
+STREAMING_SILVER_ATTRIBUTES = SILVER_ATTRIBUTES
+STREAMING_SILVER_FINANCIALS = SILVER_FINANCIALS
+STREAMING_GOLD_LABELS = GOLD_LABELS
+STREAMING_LABEL_STORE = GOLD_LABEL_STORE
+STREAMING_DEFAULT_RATE_BY_MOB = DEFAULT_RATE_BY_MOB

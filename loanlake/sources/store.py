@@ -152,11 +152,20 @@ def read_snapshots(spark: SparkSession, root: str, schema: StructType, fmt: str
     ``snapshot_date`` prunes folders before any file is opened.  A table
     that was never written reads as empty with the same columns.
     """
-    reader = spark.read.schema(schema).format(fmt)
+    read_schema = schema
+    if fmt == "csv":
+        # CSV columns are matched by position, and the partition column is
+        # not in the files: declare the file columns only and take the
+        # partition column from the folder names.
+        read_schema = StructType([f for f in schema.fields if f.name != PARTITION])
+    reader = spark.read.schema(read_schema).format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_READ_OPTIONS)
     try:
-        return reader.load(root)
+        df = reader.load(root)
+        if fmt == "csv" and PARTITION in schema.names:
+            df = df.withColumn(PARTITION, F.col(PARTITION).cast(schema[PARTITION].dataType))
+        return df
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
