@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions import cut, month_calendar, threshold_flag
@@ -156,7 +156,8 @@ def label_store_preview(store: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` label rows in a fixed order, with the store's row count.
 
     ``orderBy(...).limit(n)`` runs as a per-partition top-n and a merge of
-    those few rows; the total is a separate global count.
+    those few rows; the total is a separate global count whose one number
+    is attached as a literal.
     """
     order = [
         F.col(c).asc_nulls_first()
@@ -166,15 +167,11 @@ def label_store_preview(store: DataFrame, n: int = 5) -> DataFrame:
         )
     ]
     top = store.orderBy(*order).limit(n)
-    total = store.agg(F.count(F.lit(1)).alias("total_rows"))
-    from pyspark.sql import Window
-
+    total = store.count()
     ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    return (
-        ranked.crossJoin(F.broadcast(total))
-        .select("position", *[c for c in store.columns], "total_rows")
-        .orderBy("position")
-    )
+    return ranked.select(
+        "position", *store.columns, F.lit(total).cast("bigint").alias("total_rows")
+    ).orderBy("position")
 
 
 # ---------------------------------------------------------------- history-join reports

@@ -72,19 +72,23 @@ def complete_rows(frame: DataFrame, features=SCORE_FEATURES) -> DataFrame:
 def standardize(frame: DataFrame, features=SCORE_FEATURES, target: str = "default") -> DataFrame:
     """Z-scores over the complete rows with the population deviation.
 
-    The means and deviations are one global aggregation (one row), joined
-    back as a broadcast; a feature constant over the rows gets z = 0.
+    The means and deviations are one global aggregation; its single row of
+    numbers is read back and applied as literals, so the z-scores are a
+    map-only projection.  A feature constant over the rows gets z = 0.
     """
     rows = complete_rows(frame, features).select(target, *[F.col(c).cast("double").alias(c) for c in features])
     stats = rows.agg(
         *[F.avg(c).alias(f"mu_{i}") for i, c in enumerate(features)],
         *[F.stddev_pop(c).alias(f"sd_{i}") for i, c in enumerate(features)],
-    )
-    z = [
-        F.when(F.col(f"sd_{i}") > 0, (F.col(c) - F.col(f"mu_{i}")) / F.col(f"sd_{i}")).otherwise(F.lit(0.0)).alias(f"{c}_z")
-        for i, c in enumerate(features)
-    ]
-    return rows.crossJoin(F.broadcast(stats)).select(F.col(target).cast("int").alias(target), *z)
+    ).first()
+    z = []
+    for i, c in enumerate(features):
+        mu, sd = stats[f"mu_{i}"], stats[f"sd_{i}"]
+        if sd is not None and sd > 0:
+            z.append(((F.col(c) - F.lit(mu)) / F.lit(sd)).alias(f"{c}_z"))
+        else:
+            z.append(F.lit(0.0).alias(f"{c}_z"))
+    return rows.select(F.col(target).cast("int").alias(target), *z)
 
 
 # ---------------------------------------------------------------- mutual information
@@ -163,31 +167,28 @@ def mutual_information(
 
     # Scale by the population deviation, then jitter; fixing the result with
     # a reliable checkpoint keeps the jitter identical on every later read.
+    # One global aggregation gives the deviations, the mean magnitudes after
+    # scaling (mean |x| / sd) and the row count; these few numbers are
+    # applied as literals.
     stats = kept.agg(
         *[F.stddev_pop(c).alias(f"sd_{i}") for i, c in enumerate(features)],
+        *[F.avg(F.abs(c)).alias(f"abs_{i}") for i, c in enumerate(features)],
         F.count(F.lit(1)).alias("n_total"),
-    )
-    scaled_cols = []
+    ).first()
+    n_total = int(stats["n_total"] or 0)
+    if n_total == 0:
+        return spark.createDataFrame([(f, 0.0) for f in features], "Feature string, Importance double")
+    noisy_cols = []
     for i, c in enumerate(features):
-        scaled = F.when(F.col(f"sd_{i}") > 0, F.col(c) / F.col(f"sd_{i}")).otherwise(F.col(c))
-        scaled_cols.append(scaled.alias(c))
-    scaled = kept.crossJoin(F.broadcast(stats)).select("y", "n_y", "n_total", *scaled_cols)
-    mags = scaled.agg(*[F.avg(F.abs(c)).alias(f"mag_{i}") for i, c in enumerate(features)])
-    noisy = scaled.crossJoin(F.broadcast(mags)).select(
-        "y",
-        "n_y",
-        "n_total",
-        *[
-            (F.col(c) + 1e-10 * F.greatest(F.lit(1.0), F.col(f"mag_{i}")) * F.randn(seed + i)).alias(c)
-            for i, c in enumerate(features)
-        ],
-    )
+        sd, mag = stats[f"sd_{i}"], stats[f"abs_{i}"] or 0.0
+        scaled, scaled_mag = F.col(c), mag
+        if sd is not None and sd > 0:
+            scaled, scaled_mag = F.col(c) / F.lit(sd), mag / sd
+        jitter = 1e-10 * max(1.0, scaled_mag)
+        noisy_cols.append((scaled + F.lit(jitter) * F.randn(seed + i)).alias(c))
+    noisy = kept.select("y", "n_y", F.lit(n_total).alias("n_total"), *noisy_cols)
     shared_dir(spark)
     noisy = noisy.checkpoint(eager=True)
-    n_total = noisy.select("n_total").first()
-    if n_total is None:
-        return spark.createDataFrame([(f, 0.0) for f in features], "Feature string, Importance double")
-    n_total = n_total[0]
 
     # One row per (row, feature).
     points = noisy.withColumn("rid", F.monotonically_increasing_id()).select(
@@ -201,7 +202,10 @@ def mutual_information(
     nb = buckets or int(min(4096, max(8, n_total // 200_000)))
     probs = [i / nb for i in range(1, nb)]
     edges = points.groupBy("feature").agg(F.percentile_approx("v", probs, 10000).alias("edges"))
-    bucket_of = lambda v: F.size(F.filter(F.col("edges"), lambda e: e < v))
+
+    def bucket_of(v: Column) -> Column:
+        return F.size(F.filter(F.col("edges"), lambda e: e < v))
+
     pts = points.join(F.broadcast(edges), "feature").withColumn("b", bucket_of(F.col("v")))
 
     # Boundary rows of each (feature, class, range): first and last k.
