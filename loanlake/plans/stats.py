@@ -239,11 +239,17 @@ def mutual_information(
 
     # m_i = #(v < x + d) - #(v <= x - d): markers sorted with the points; at
     # equal values an upper marker sorts before a point, a lower one after.
+    # x + d need not round to the k-th neighbour's own value, so each marker
+    # is pulled in by a few units in the last place: the neighbour at exactly
+    # d stays outside, as |x_j - x| < d requires.
+    mag = F.abs(F.col("v")) + F.col("d")
+    ulp = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(mag, F.lit(1e-300)))) - 52)
+    eps = F.when(mag < float("inf"), 4 * ulp).otherwise(F.lit(0.0))
     markers = with_d.select(
         "feature", "rid", "n_y", "k_i",
         F.explode(F.array(
-            F.struct((F.col("v") + F.col("d")).alias("v"), F.lit(0).alias("kind")),
-            F.struct((F.col("v") - F.col("d")).alias("v"), F.lit(2).alias("kind")),
+            F.struct((F.col("v") + F.col("d") - eps).alias("v"), F.lit(0).alias("kind")),
+            F.struct((F.col("v") - F.col("d") + eps).alias("v"), F.lit(2).alias("kind")),
         )).alias("m"),
     ).select("feature", "rid", "n_y", "k_i", F.col("m.v").alias("v"), F.col("m.kind").alias("kind"))
     markers = markers.join(F.broadcast(edges), "feature").withColumn("b", bucket_of(F.col("v"))).drop("edges")

@@ -80,7 +80,10 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "mode": "PERMISSIVE"}
+# On read, an unquoted empty field is the parser's null marker and "" the
+# empty string; the marker is a NUL character no feed text consists of, so
+# the two stay apart.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "mode": "PERMISSIVE"}
 
 PARTITION = "snapshot_date"
 
