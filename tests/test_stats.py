@@ -82,3 +82,40 @@ def test_correlation_matches_numpy(spark):
     assert got[("a", "b")] == pytest.approx(float(np.corrcoef(a, b)[0, 1]), abs=1e-9)
     assert got[("a", "a")] == pytest.approx(1.0)
     assert math.isclose(got[("b", "a")], got[("a", "b")])
+
+
+def _noisy_brute_force(x: np.ndarray, y: np.ndarray, rng, k: int = 3) -> float:
+    """All-pairs estimate after scaling and independent tiny noise that breaks ties."""
+    keep = np.array([np.sum(y == c) > 1 for c in y])
+    x, y = x[keep].astype(float), y[keep]
+    sd = x.std()
+    if sd > 0:
+        x = x / sd
+    x = x + 1e-10 * max(1.0, float(np.mean(np.abs(x)))) * rng.normal(size=len(x))
+    n = len(x)
+    dist = np.abs(x[:, None] - x[None, :])
+    psi_k, psi_n, psi_m = [], [], []
+    for i in range(n):
+        same = y == y[i]
+        same[i] = False
+        n_i = int(same.sum()) + 1
+        k_i = min(k, n_i - 1)
+        d = np.partition(dist[i, same], k_i - 1)[k_i - 1]
+        m = int(np.sum(dist[i] < d))
+        psi_k.append(psi_int(k_i))
+        psi_n.append(psi_int(n_i))
+        psi_m.append(psi_int(max(m, 1)))
+    return max(0.0, psi_int(n) + np.mean(psi_k) - np.mean(psi_n) - np.mean(psi_m))
+
+
+def test_mutual_information_on_analysis_rows(spark, feed_dir):
+    from loanlake import jobs
+
+    frame = jobs.analysis_frame(spark, feed_dir)
+    got = {r.Feature: r.Importance for r in stats.mutual_information(frame).collect()}
+    rows = stats.complete_rows(frame).select("default", *stats.SCORE_FEATURES).toPandas()
+    rng = np.random.default_rng(5)
+    y = rows["default"].to_numpy()
+    for feature in stats.SCORE_FEATURES:
+        expected = _noisy_brute_force(rows[feature].to_numpy(dtype=float), y, rng)
+        assert abs(got[feature] - expected) <= max(0.02, 0.05 * abs(expected)), feature
