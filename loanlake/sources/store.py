@@ -92,6 +92,25 @@ def _partition_dir(root: str, day) -> str:
     return f"{root.rstrip('/')}/{PARTITION}={day.isoformat()}"
 
 
+def cluster_by_partition(df: DataFrame, partition_cols, n_values: int) -> DataFrame:
+    """Shuffle rows so each output partition folder is written by a few tasks.
+
+    Written straight from an unordered scan, every input task would write a
+    file into every month's folder (tasks x months small files).  Rows are
+    instead hash-partitioned on the partition columns plus a spread key that
+    splits each month over about ``shuffle partitions / months`` tasks, so
+    a large month is still written in parallel and a month's file count
+    stays bounded.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = max(1, parts // max(1, n_values))
+    data_cols = [F.col(c) for c in df.columns if c not in partition_cols]
+    if spread == 1 or not data_cols:
+        return df.repartition(*partition_cols)
+    key = F.pmod(F.xxhash64(*data_cols), F.lit(spread))
+    return df.repartition(*partition_cols, key)
+
+
 def write_snapshots(
     df: DataFrame,
     root: str,
@@ -122,7 +141,7 @@ def write_snapshots(
         counts = [F.count_if(F.col(PARTITION) == F.lit(m)).alias(f"m{i}") for i, m in enumerate(months)]
     else:
         counts = [F.count(F.lit(1)).alias("m_none")]
-    observed = df.observe(obs, *counts)
+    observed = cluster_by_partition(df.observe(obs, *counts), (*extra_partitions, PARTITION), len(months))
     writer = (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
