@@ -352,3 +352,39 @@ STREAMING_SILVER_FINANCIALS = SILVER_FINANCIALS
 STREAMING_GOLD_LABELS = GOLD_LABELS
 STREAMING_LABEL_STORE = GOLD_LABEL_STORE
 STREAMING_DEFAULT_RATE_BY_MOB = DEFAULT_RATE_BY_MOB
+
+
+def _as_of(ledger: str, features: str, cols: tuple[str, ...], name: str) -> str:
+    """Per ledger row (``rid``), the columns of the customer's feature row with
+    the latest snapshot_date on or before the loan's start (latest landed_at
+    among rows of that date)."""
+    picked = ", ".join(f"f.{c}" for c in cols)
+    return f"""
+    {name} AS (
+      SELECT rid, {", ".join(cols)} FROM (
+        SELECT l.rid, {picked},
+               row_number() OVER (PARTITION BY l.rid ORDER BY f.snapshot_date DESC, f.landed_at DESC) AS pick
+        FROM {ledger} l JOIN ({features}) f
+          ON f.Customer_ID = l.Customer_ID AND f.snapshot_date <= l.loan_start_date
+      ) WHERE pick = 1
+    )"""
+
+
+_FIN_FEATURES = ("Annual_Income", "Num_Credit_Card", "Credit_Utilization_Ratio", "debt_to_income_ratio")
+
+GOLD_LABEL_STORE_ORIGINATION = f"""
+WITH l AS (SELECT row_number() OVER () AS rid, * FROM ({SILVER_LEDGER_ROWS}) WHERE mob = 6),
+{_as_of("l", SILVER_FINANCIAL_FEATURES, _FIN_FEATURES, "f")}
+SELECT l.loan_id, l.Customer_ID, CASE WHEN l.dpd >= 30 THEN 1 ELSE 0 END AS label, '30dpd_6mob' AS label_def,
+       l.snapshot_date, f.Annual_Income, f.Num_Credit_Card, f.Credit_Utilization_Ratio, f.debt_to_income_ratio
+FROM l LEFT JOIN f ON f.rid = l.rid
+"""
+
+ANALYSIS_FRAME_ORIGINATION = f"""
+WITH l AS (SELECT row_number() OVER () AS rid, * FROM ({SILVER_LEDGER_ROWS})),
+{_as_of("l", SILVER_ATTRIBUTES, ("Age", "age_group"), "a")},
+{_as_of("l", SILVER_FINANCIAL_FEATURES, _FIN_FEATURES, "f")}
+SELECT CASE WHEN l.dpd >= 30 THEN 1 ELSE 0 END AS "default", a.Age, a.age_group,
+       f.Annual_Income, f.Num_Credit_Card, f.Credit_Utilization_Ratio, f.debt_to_income_ratio, l.mob
+FROM l LEFT JOIN a ON a.rid = l.rid LEFT JOIN f ON f.rid = l.rid
+"""

@@ -27,6 +27,8 @@ CASES = {
     "gold_labels": (jobs.gold_labels, sql.GOLD_LABELS),
     "gold_label_store": (jobs.gold_label_store, sql.GOLD_LABEL_STORE),
     "gold_label_store_mob3": (jobs.gold_label_store_mob3, sql.GOLD_LABEL_STORE_MOB3),
+    "gold_label_store_origination": (jobs.gold_label_store_origination, sql.GOLD_LABEL_STORE_ORIGINATION),
+    "analysis_frame_origination": (jobs.analysis_frame_origination, sql.ANALYSIS_FRAME_ORIGINATION),
     "default_rate_by_mob": (jobs.default_rate_by_mob, sql.DEFAULT_RATE_BY_MOB),
     "default_rate_by_missed": (jobs.default_rate_by_missed, sql.DEFAULT_RATE_BY_MISSED),
     "default_rate_by_snapshot": (jobs.default_rate_by_snapshot, sql.DEFAULT_RATE_BY_SNAPSHOT),
@@ -53,7 +55,9 @@ CASES = {
     "streaming_default_rate_by_mob": (streaming.streaming_default_rate_by_mob, sql.STREAMING_DEFAULT_RATE_BY_MOB),
 }
 
-# The quick set also runs against the odd copy of the tables.
+# The quick set also runs against the odd copy of the tables.  The as-of
+# joins are left out there: it holds feature rows tied on capture date and
+# arrival time with different values, and either may be taken.
 ODD = (
     "silver_loan_daily", "silver_attributes", "silver_financials", "gold_label_store",
     "default_rate_by_income", "history_join_fanout", "correlation_matrix", "streaming_label_store",
