@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import bpe
+from loanlake.llm import bpe, language_id
+from loanlake.llm.chat_format import format_conversations, read_back, table_turns
+from loanlake.llm.embedding_dedup import similar_vectors
 from loanlake.llm.exact_dedup import exact_copies
 from loanlake.llm.mixing import mix
+from loanlake.llm.personal_data import KINDS, learn_potentials, personal_data
 from loanlake.llm.sharding import rendezvous_shard, shard_records
 from loanlake.llm.simhash_dedup import simhash_groups
 from loanlake.llm.tables import WORD, read_table, settle, text_or_empty
@@ -17,6 +20,9 @@ MIX_WEIGHTS, MIX_SHARE, MIX_PASSES = (5, 2, 1), 1.5, 2
 
 SHARDS = 16
 
+#: Vectors link from this cosine on.
+EMBEDDING_COSINE = 0.9
+
 #: SimHash: words per shingle and the largest number of differing bits.
 SIMHASH_WORDS, SIMHASH_BITS = 3, 3
 
@@ -70,6 +76,62 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format every conversation and prove by digests what a reader gets back from the result."""
+    read = read_back(format_conversations(table_turns(conversations)))
+    return read.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("turns_text", 256).alias("turns_sha256"),
+        F.char_length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates and the group it belongs to."""
+    return similar_vectors(read_table(spark, folder, "embeddings"), EMBEDDING_COSINE)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    The other quarter, chosen by a checksum of ``doc_id``, is marked ``held_out``."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language_id.train(documents.where(~held_out))
+    predicted = language_id.language_of("text", model).alias("predicted")
+    return documents.select("doc_id", held_out.alias("held_out"), predicted).select("doc_id", "held_out", "predicted.*")
+
+
+def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans.
+
+    Spans read ``kind:start:end``, by kind and then by place, joined by commas."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    spans = documents.select("doc_id", personal_data("text", learn_potentials(documents)).alias("data")).select(
+        "doc_id", "data.found", F.concat("data.found", "data.added").alias("every")
+    )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(column: str) -> Column:
+        order = F.array(*map(F.lit, KINDS))
+        by_place = F.array_sort(
+            F.transform(column, lambda s: F.struct(F.array_position(order, s["kind"]), s["start"], s["end"], s["kind"].alias("kind")))
+        )
+        return F.array_join(F.transform(by_place, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return spans.select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed("found"), 256).alias("base_sha256"),
+        listed("every").alias("spans"),
+    )
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every encoded text, and of what decoding gives back."""
     tokenizer = bpe.tokenizer_file()

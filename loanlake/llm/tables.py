@@ -26,6 +26,12 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the running job has written itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def running_total(
     df: DataFrame, group: str, order: str, value: str, out: str, ties: tuple[str, ...] = (), slices_log2: int = 10
 ) -> DataFrame:
