@@ -13,6 +13,7 @@ from loanlake.llm.mixing import mix
 from loanlake.llm.personal_data import KINDS, learn_potentials, personal_data
 from loanlake.llm.sharding import rendezvous_shard, shard_records
 from loanlake.llm.simhash_dedup import simhash_groups
+from loanlake.llm.substring_dedup import remove_repeats
 from loanlake.llm.tables import WORD, read_table, settle, text_or_empty
 
 #: Mixing: weights that sources take in turn, the share of all tokens to draw, and passes over a source.
@@ -132,6 +133,18 @@ def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that occur earlier in the corpus."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every encoded text, and of what decoding gives back."""
     tokenizer = bpe.tokenizer_file()
