@@ -28,6 +28,7 @@ from loanlake.operators.silver import (
     silver_loans,
 )
 from loanlake.plans import analysis, layers, reports, stats
+from loanlake.plans.mutual_information import history_value_counts, mutual_information
 from loanlake.sources.feeds import ATTRIBUTES, FEED_SCHEMAS, FINANCIALS, LEDGER, read_feed
 from loanlake.sources.schemas import LABEL_STORE_SCHEMA, SILVER_FINANCIALS_SCHEMA, SILVER_LOANS_SCHEMA
 from loanlake.sources.store import (
@@ -430,7 +431,9 @@ def standardize_features(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def mutual_information_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Mutual information (nats) of each customer feature with default."""
-    return stats.mutual_information(analysis_frame(spark, feed_dir))
+    age, *amounts = stats.SCORE_FEATURES
+    counts = history_value_counts(*_silver_three(spark, feed_dir), age, amounts)
+    return mutual_information(counts, stats.SCORE_FEATURES)
 
 
 def feature_importance_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Correlation, standardisation and mutual-information feature scores.
+"""Correlation, standardisation and feature ranking.
 
 All three run as distributed aggregations and windows over the analysis
 rows; nothing is collected but a handful of summary numbers (means,
@@ -8,13 +8,11 @@ deviations, quantile edges of a bounded count).
 from __future__ import annotations
 
 import itertools
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.plans.reports import utilization_norm
-from loanlake.sources.store import shared_dir
 
 CORR_COLS = ("default", "Age", "Annual_Income", "Num_Credit_Card", "credit_util_ratio_norm", "debt_to_income_ratio")
 SCORE_FEATURES = ("Age", "Annual_Income", "Num_Credit_Card", "debt_to_income_ratio")
@@ -91,196 +89,7 @@ def standardize(frame: DataFrame, features=SCORE_FEATURES, target: str = "defaul
     return rows.select(F.col(target).cast("int").alias(target), *z)
 
 
-# ---------------------------------------------------------------- mutual information
-
-
-def digamma(n: Column) -> Column:
-    """psi(n) for n > 0: the asymptotic series at n + 6, then the recurrence
-    psi(x) = psi(x + 1) - 1/x six times (absolute error below 1e-9)."""
-    x = n.cast("double")
-    z = x + 6.0
-    series = F.log(z) - 1.0 / (2.0 * z) - 1.0 / (12.0 * z**2) + 1.0 / (120.0 * z**4) - 1.0 / (252.0 * z**6)
-    for j in range(6):
-        series = series - 1.0 / (x + float(j))
-    return series
-
-
-def _py_digamma(n: float) -> float:
-    z = n + 6.0
-    s = math.log(z) - 1 / (2 * z) - 1 / (12 * z**2) + 1 / (120 * z**4) - 1 / (252 * z**6)
-    return s - sum(1.0 / (n + j) for j in range(6))
-
-
-def _kth_distance(left: list[Column], right: list[Column], k: Column, kmax: int) -> Column:
-    """Distance to the k-th nearest of the sorted left gaps l1 <= l2 <= ...
-    and right gaps r1 <= r2 <= ... (NULL gap = no neighbour):
-    min over j of max(l_j, r_{k-j}), with l_0 = r_0 = 0."""
-    inf = F.lit(float("inf"))
-    gaps_l = [F.lit(0.0)] + [F.coalesce(c, inf) for c in left]
-    gaps_r = [F.lit(0.0)] + [F.coalesce(c, inf) for c in right]
-    out = None
-    for kk in range(1, kmax + 1):
-        expr = F.least(*[F.greatest(gaps_l[j], gaps_r[kk - j]) for j in range(kk + 1)])
-        out = F.when(k == kk, expr) if out is None else out.when(k == kk, expr)
-    return out
-
-
-def mutual_information(
-    frame: DataFrame,
-    features=SCORE_FEATURES,
-    target: str = "default",
-    k: int = 3,
-    seed: int = 42,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Mutual information in nats between each continuous feature and a
-    discrete target, by the k-nearest-neighbour estimator for mixed pairs
-    (B. C. Ross, PLoS ONE 9(2), 2014):
-
-        I = max(0, psi(N) + mean psi(k_i) - mean psi(N_i) - mean psi(m_i))
-
-    N_i is the size of row i's class, k_i = min(k, N_i - 1), d_i the
-    distance to the k_i-th nearest other row of the class, and m_i the rows
-    of any class strictly closer than d_i (row i included).  Rows alone in
-    their class are left out.
-
-    Each feature is scaled by its deviation and given a tiny Gaussian
-    jitter (1e-10 of its mean magnitude) so tied values are ordered, as is
-    customary for this estimator.  A feature repeated on every loan-month of
-    a customer (income, say) behaves almost like a customer id and scores
-    high; the score describes these rows, not independent customers.
-
-    Features are one-dimensional, so neighbours come from sorting instead of
-    a search tree.  To keep any one task bounded, each feature's values are
-    cut into ``buckets`` quantile ranges: neighbours are found with
-    ``lag``/``lead`` inside a range, with the three rows on each side of a
-    range boundary copied in, and the counts ``m_i`` come from a running
-    count inside a range plus the rows of all lower ranges.
-    """
-    spark = frame.sparkSession
-    rows = complete_rows(frame, features).select(
-        F.col(target).cast("int").alias("y"), *[F.col(c).cast("double").alias(c) for c in features]
-    )
-    # Classes of one row are left out; N counts the rest.
-    class_n = rows.groupBy("y").agg(F.count(F.lit(1)).alias("n_y"))
-    kept = rows.join(F.broadcast(class_n.where(F.col("n_y") > 1)), "y")
-
-    # Scale by the population deviation, then jitter; fixing the result with
-    # a reliable checkpoint keeps the jitter identical on every later read.
-    # One global aggregation gives the deviations, the mean magnitudes after
-    # scaling (mean |x| / sd) and the row count; these few numbers are
-    # applied as literals.
-    stats = kept.agg(
-        *[F.stddev_pop(c).alias(f"sd_{i}") for i, c in enumerate(features)],
-        *[F.avg(F.abs(c)).alias(f"abs_{i}") for i, c in enumerate(features)],
-        F.count(F.lit(1)).alias("n_total"),
-    ).first()
-    n_total = int(stats["n_total"] or 0)
-    if n_total == 0:
-        return spark.createDataFrame([(f, 0.0) for f in features], "Feature string, Importance double")
-    noisy_cols = []
-    for i, c in enumerate(features):
-        sd, mag = stats[f"sd_{i}"], stats[f"abs_{i}"] or 0.0
-        scaled, scaled_mag = F.col(c), mag
-        if sd is not None and sd > 0:
-            scaled, scaled_mag = F.col(c) / F.lit(sd), mag / sd
-        jitter = 1e-10 * max(1.0, scaled_mag)
-        noisy_cols.append((scaled + F.lit(jitter) * F.randn(seed + i)).alias(c))
-    noisy = kept.select("y", "n_y", F.lit(n_total).alias("n_total"), *noisy_cols)
-    shared_dir(spark)
-    noisy = noisy.checkpoint(eager=True)
-
-    # One row per (row, feature).
-    points = noisy.withColumn("rid", F.monotonically_increasing_id()).select(
-        "rid",
-        "y",
-        "n_y",
-        "n_total",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("v")) for c in features])).alias("p"),
-    ).select("rid", "y", "n_y", "n_total", "p.feature", "p.v")
-
-    nb = buckets or int(min(4096, max(8, n_total // 200_000)))
-    probs = [i / nb for i in range(1, nb)]
-    edges = points.groupBy("feature").agg(F.percentile_approx("v", probs, 10000).alias("edges"))
-
-    def bucket_of(v: Column) -> Column:
-        return F.size(F.filter(F.col("edges"), lambda e: e < v))
-
-    pts = points.join(F.broadcast(edges), "feature").withColumn("b", bucket_of(F.col("v")))
-
-    # Boundary rows of each (feature, class, range): first and last k.
-    w_in = Window.partitionBy("feature", "y", "b").orderBy("v")
-    w_rev = Window.partitionBy("feature", "y", "b").orderBy(F.col("v").desc())
-    ends = (
-        pts.withColumn("r1", F.row_number().over(w_in))
-        .withColumn("r2", F.row_number().over(w_rev))
-        .where((F.col("r1") <= k) | (F.col("r2") <= k))
-        .select("feature", "y", "b", "v")
-    )
-    # Each boundary row is copied into the neighbouring ranges whose first or
-    # last k rows (in class order) it precedes or follows.
-    w_cls = Window.partitionBy("feature", "y").orderBy("v")
-    targets = [F.lead("b", j).over(w_cls) for j in range(1, k + 1)] + [F.lag("b", j).over(w_cls) for j in range(1, k + 1)]
-    ghosts = (
-        ends.select("feature", "y", "v", "b", F.array_distinct(F.array(*targets)).alias("tb"))
-        .select("feature", "y", "v", "b", F.explode("tb").alias("tgt"))
-        .where(F.col("tgt").isNotNull() & (F.col("tgt") != F.col("b")))
-        .select("feature", "y", F.col("tgt").alias("b"), "v", F.lit(True).alias("ghost"))
-    )
-    both = pts.select("feature", "y", "b", "v", "rid", "n_y", F.lit(False).alias("ghost")).unionByName(
-        ghosts, allowMissingColumns=True
-    )
-    w = Window.partitionBy("feature", "y", "b").orderBy("v")
-    left = [F.col("v") - F.lag("v", j).over(w) for j in range(1, k + 1)]
-    right = [F.lead("v", j).over(w) - F.col("v") for j in range(1, k + 1)]
-    ki = F.least(F.lit(k), F.col("n_y") - 1)
-    with_d = both.select("feature", "y", "b", "v", "rid", "n_y", "ghost", ki.alias("k_i"),
-                         _kth_distance(left, right, ki, k).alias("d")).where(~F.col("ghost"))
-
-    # m_i = #(v < x + d) - #(v <= x - d): markers sorted with the points; at
-    # equal values an upper marker sorts before a point, a lower one after.
-    # x + d need not round to the k-th neighbour's own value, so each marker
-    # is pulled in by a few units in the last place: the neighbour at exactly
-    # d stays outside, as |x_j - x| < d requires.
-    mag = F.abs(F.col("v")) + F.col("d")
-    ulp = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(mag, F.lit(1e-300)))) - 52)
-    eps = F.when(mag < float("inf"), 4 * ulp).otherwise(F.lit(0.0))
-    markers = with_d.select(
-        "feature", "rid", "n_y", "k_i",
-        F.explode(F.array(
-            F.struct((F.col("v") + F.col("d") - eps).alias("v"), F.lit(0).alias("kind")),
-            F.struct((F.col("v") - F.col("d") + eps).alias("v"), F.lit(2).alias("kind")),
-        )).alias("m"),
-    ).select("feature", "rid", "n_y", "k_i", F.col("m.v").alias("v"), F.col("m.kind").alias("kind"))
-    markers = markers.join(F.broadcast(edges), "feature").withColumn("b", bucket_of(F.col("v"))).drop("edges")
-    base = pts.select("feature", "b", "v", F.lit(1).alias("kind"))
-    per_bucket = base.groupBy("feature", "b").agg(F.count(F.lit(1)).alias("cnt"))
-    offsets = per_bucket.select(
-        "feature", "b",
-        (F.sum("cnt").over(Window.partitionBy("feature").orderBy("b")) - F.col("cnt")).alias("offset"),
-    )
-    merged = base.unionByName(markers, allowMissingColumns=True)
-    w_run = Window.partitionBy("feature", "b").orderBy("v", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    counted = merged.withColumn("run", F.sum(F.when(F.col("kind") == 1, 1).otherwise(0)).over(w_run)).where(
-        F.col("kind") != 1
-    )
-    counted = counted.join(F.broadcast(offsets), ["feature", "b"], "left").withColumn(
-        "below", F.coalesce("offset", F.lit(0)) + F.col("run")
-    )
-    per_row = counted.groupBy("feature", "rid", "n_y", "k_i").agg(
-        F.greatest(
-            F.lit(1),
-            F.sum(F.when(F.col("kind") == 0, F.col("below"))) - F.sum(F.when(F.col("kind") == 2, F.col("below"))),
-        ).alias("m")
-    )
-    scores = per_row.groupBy("feature").agg(
-        F.avg(digamma(F.col("k_i"))).alias("pk"),
-        F.avg(digamma(F.col("n_y"))).alias("pn"),
-        F.avg(digamma(F.col("m"))).alias("pm"),
-    )
-    psi_n = _py_digamma(float(n_total))
-    mi = F.greatest(F.lit(0.0), F.lit(psi_n) + F.col("pk") - F.col("pn") - F.col("pm"))
-    return scores.select(F.col("feature").alias("Feature"), mi.cast("double").alias("Importance")).orderBy("Feature")
+# ---------------------------------------------------------------- ranking
 
 
 def feature_ranking(scores: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from loanlake.plans import stats
+from loanlake.plans.mutual_information import mutual_information, value_counts
 
 EULER = 0.5772156649015329
 
@@ -34,8 +35,11 @@ def brute_force_mi(x: np.ndarray, y: np.ndarray, k: int = 3) -> float:
     return max(0.0, psi_int(n) + t[:, 0].mean() - t[:, 1].mean() - t[:, 2].mean())
 
 
-@pytest.mark.parametrize("buckets", [1, 5, None])
-def test_mutual_information_matches_brute_force(spark, buckets):
+def scores(frame, features) -> dict[str, float]:
+    return {r.Feature: r.Importance for r in mutual_information(value_counts(frame, features), features).collect()}
+
+
+def test_mutual_information_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     n = 400
     y = rng.integers(0, 2, n)
@@ -45,7 +49,7 @@ def test_mutual_information_matches_brute_force(spark, buckets):
     # One odd row: a class of a single row is left out by the estimator.
     rows.append((7, 0.123, 49.0))
     frame = spark.createDataFrame(rows, "default int, a double, b double")
-    got = {r.Feature: r.Importance for r in stats.mutual_information(frame, features=("a", "b"), buckets=buckets).collect()}
+    got = scores(frame, ("a", "b"))
     xs_y = np.array([r[0] for r in rows])
     for col, idx in (("a", 1), ("b", 2)):
         xs = np.array([r[idx] for r in rows])
@@ -112,10 +116,27 @@ def test_mutual_information_on_analysis_rows(spark, feed_dir):
     from loanlake import jobs
 
     frame = jobs.analysis_frame(spark, feed_dir)
-    got = {r.Feature: r.Importance for r in stats.mutual_information(frame).collect()}
+    got = {r.Feature: r.Importance for r in jobs.mutual_information_scores(spark, feed_dir).collect()}
+    assert got == pytest.approx(scores(frame, stats.SCORE_FEATURES))
     rows = stats.complete_rows(frame).select("default", *stats.SCORE_FEATURES).toPandas()
     rng = np.random.default_rng(5)
     y = rows["default"].to_numpy()
     for feature in stats.SCORE_FEATURES:
         expected = _noisy_brute_force(rows[feature].to_numpy(dtype=float), y, rng)
         assert abs(got[feature] - expected) <= max(0.02, 0.05 * abs(expected)), feature
+
+
+def test_unrelated_ties_score_near_zero(spark):
+    # Thirty million rows in eight values and two classes, independent of each other.
+    rows = [("a", float(v), y, 1_000_000 * (1 + v % 3) * (9 if y == 0 else 1)) for v in range(8) for y in (0, 1)]
+    counts = spark.createDataFrame(rows, "feature string, value double, y int, rows long")
+    assert mutual_information(counts, ("a", "missing")).collect() == [("a", pytest.approx(0, abs=1e-3)), ("missing", 0.0)]
+
+
+def test_partly_tied_values_match_noise(spark):
+    rng = np.random.default_rng(13)
+    y = (rng.random(900) < 0.15).astype(int)
+    x = rng.integers(0, 120, 900) + 8 * y
+    frame = spark.createDataFrame([(int(a), int(b)) for a, b in zip(y, x)], "default int, a int")
+    expected = np.mean([_noisy_brute_force(x, y, np.random.default_rng(s)) for s in range(5)])
+    assert scores(frame, ("a",))["a"] == pytest.approx(expected, abs=0.01)
