@@ -49,7 +49,7 @@ def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Merge the groups of ``a[i]`` and ``b[i]`` for all i.
 
     ``labels[x]`` is the smallest member known of x's group; the result has
-    the same form.  Inside one task, this turns any number of links into at
+    the same form and may reuse its memory.  Inside one task, this turns any number of links into at
     most one link per node."""
     while True:
         x, y = labels[a], labels[b]

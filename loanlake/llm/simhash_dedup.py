@@ -149,7 +149,8 @@ def _pairs(points: np.ndarray, own: np.ndarray, rows: np.ndarray, distance: int,
 
 def _links(shard: pd.DataFrame, distance: int) -> pd.DataFrame:
     points = shard["fingerprint"].to_numpy(np.int64).view(np.uint64)
-    labels = rows = np.arange(len(points))
+    rows = np.arange(len(points))
+    labels = rows.copy()
     for a, b in _pairs(points, shard["own"].to_numpy(bool), rows, distance, np.random.default_rng(0)):
         labels = join_labels(labels, a, b)
     linked, ids = labels != rows, shard["node"].to_numpy(np.int64)
