@@ -58,8 +58,9 @@ def on_calendar(c: ColumnOrName = "snapshot_date", start=DEFAULT_START, end=DEFA
 
 
 def months_back(d: ColumnOrName, n: ColumnOrName) -> Column:
-    """Move a date back by a per-row number of months (day clamped)."""
-    return F.add_months(as_col(d), -as_col(n))
+    """Move a date back by a per-row number of months (day clamped); NULL before the year 1."""
+    d, n = as_col(d), as_col(n)
+    return F.when(n < F.year(d) * 12 + F.month(d) - 12, F.add_months(d, -n))
 
 
 def days_between(end: ColumnOrName, start: ColumnOrName) -> Column:

@@ -31,12 +31,19 @@ def parse_int_text(c: ColumnOrName, recover_underscores: bool = False) -> Column
     return c.try_cast("int")
 
 
+#: A decimal number with optional sign and outer white space.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
+
+
 def parse_float_text(c: ColumnOrName, recover_underscores: bool = False) -> Column:
-    """Parse decimal text to a 32-bit FLOAT; malformed text gives NULL."""
-    c = as_col(c)
+    """Parse decimal text to a 32-bit FLOAT; malformed text gives NULL.
+
+    A cast alone would also take type suffixes (``10d``), hexadecimal numbers
+    and ``NaN``."""
+    c = as_col(c).cast("string")
     if recover_underscores:
         c = strip_underscores(c)
-    return c.try_cast("float")
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("float"))
 
 
 def ceil_div(a: ColumnOrName, b: ColumnOrName) -> Column:

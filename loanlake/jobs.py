@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions import month_dates
-from loanlake.functions.dates import DEFAULT_END, DEFAULT_START
 from loanlake.operators.gold import gold_label_store as label_store_rows
 from loanlake.operators.gold import gold_labels as label_rows
 from loanlake.operators.silver import (
@@ -27,25 +26,26 @@ from loanlake.operators.silver import (
     silver_financials as clean_financials,
     silver_loans,
 )
-from loanlake.plans import analysis, layers, reports, stats
+from loanlake.plans import analysis, layers, reports, risk, scorecard, stats
+from loanlake.plans.history_moments import complete_moments, pair_moments
 from loanlake.plans.mutual_information import history_value_counts, mutual_information
-from loanlake.sources.feeds import ATTRIBUTES, FEED_SCHEMAS, FINANCIALS, LEDGER, read_feed
-from loanlake.sources.schemas import LABEL_STORE_SCHEMA, SILVER_FINANCIALS_SCHEMA, SILVER_LOANS_SCHEMA
+from loanlake.sources.feeds import ATTRIBUTES, FINANCIALS, LEDGER, read_csv_delivery, read_feed
+from loanlake.sources.schemas import SILVER_FINANCIALS_SCHEMA, SILVER_LOANS_SCHEMA
 from loanlake.sources.store import (
-    BRONZE_ATTRIBUTES,
-    BRONZE_FINANCIALS,
-    BRONZE_LOANS,
     GOLD_LABEL_STORE,
     SILVER_ATTRIBUTES,
     SILVER_FINANCIALS,
     SILVER_LOANS,
     Store,
+    fresh_dir,
     read_snapshots,
     write_snapshots,
 )
+from loanlake.sources.tolerant import tolerant_scan_report
 
 REFRESH_MONTH = dt.date(2024, 6, 1)
-LATE_CUTOFF = dt.datetime(2024, 12, 1, 0, 0, 0)
+NEWEST_MONTH = dt.date(2025, 1, 1)
+LATE_CUTOFF = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 
 
 # ---------------------------------------------------------------- lazy silver from the feeds
@@ -190,38 +190,64 @@ def _report(spark, written: dict) -> DataFrame:
     return layers.counts_frame(spark, written)
 
 
-def bronze_backfill(spark: SparkSession, feed_dir: str) -> DataFrame:
+def bronze_backfill(spark: SparkSession, feed_dir: str, store: Store | None = None) -> DataFrame:
     """Land all three feeds for 2023-01..2025-01 in one job; rows landed per table and month."""
-    return _report(spark, layers.land_bronze(spark, feed_dir, Store.fresh(spark)))
+    return _report(spark, layers.land_bronze(spark, feed_dir, store or Store.fresh(spark)))
 
 
-def silver_backfill(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Build silver from stored bronze for every month; rows written per table and month."""
-    store = Store.fresh(spark)
-    layers.land_bronze(spark, feed_dir, store)
+def silver_backfill(spark: SparkSession, feed_dir: str, store: Store | None = None) -> DataFrame:
+    """Build silver from stored bronze for every month; rows written per table and month.
+
+    Without a ``store`` that holds bronze, the feeds are landed in a new one first."""
+    if store is None:
+        store = Store.fresh(spark)
+        layers.land_bronze(spark, feed_dir, store)
     return _report(spark, layers.build_silver(spark, store))
 
 
-def gold_backfill(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Build the six-month label store from stored silver; rows written per month."""
-    store = Store.fresh(spark)
-    layers.land_bronze(spark, feed_dir, store)
-    layers.build_silver(spark, store)
+def gold_backfill(spark: SparkSession, feed_dir: str, store: Store | None = None) -> DataFrame:
+    """Build the six-month label store from stored silver; rows written per month.
+
+    Without a ``store`` that holds silver, it is built in a new one first."""
+    if store is None:
+        store = Store.fresh(spark)
+        layers.land_bronze(spark, feed_dir, store)
+        layers.build_silver(spark, store)
     return _report(spark, layers.build_gold(spark, store))
 
 
-def monthly_backfill(spark: SparkSession, feed_dir: str) -> DataFrame:
+def monthly_backfill(spark: SparkSession, feed_dir: str, store: Store | None = None) -> DataFrame:
     """Bronze, silver and gold for every month; rows written per table and month."""
-    return _report(spark, layers.backfill(spark, feed_dir, Store.fresh(spark)))
+    return _report(spark, layers.backfill(spark, feed_dir, store or Store.fresh(spark)))
 
 
-def single_month_refresh(spark: SparkSession, feed_dir: str, month=REFRESH_MONTH) -> DataFrame:
-    """Rebuild one month of all seven tables; return that month's label rows."""
+def filled_store(spark: SparkSession, feed_dir: str) -> Store:
+    """A new store with every month of all seven tables."""
     store = Store.fresh(spark)
+    layers.backfill(spark, feed_dir, store)
+    return store
+
+
+def single_month_refresh(
+    spark: SparkSession, feed_dir: str, month=REFRESH_MONTH, store: Store | None = None
+) -> DataFrame:
+    """Rebuild one month of all seven tables of ``store``; return that month's label rows.
+
+    No other month is touched.  Without a ``store``, a complete one is built first."""
+    store = store or filled_store(spark, feed_dir)
     layers.backfill(spark, feed_dir, store, months=[month])
     return layers.read_label_store(spark, store).where(F.col("snapshot_date") == F.lit(month))
 
 
+def csv_monthly_run(spark: SparkSession, delivery: str, store: Store, month=NEWEST_MONTH) -> DataFrame:
+    """Run one month of all seven tables of ``store`` from feeds delivered as header CSV.
+
+    ``delivery`` holds one folder ``<feed>.csv`` per feed.  Returns the rows now
+    stored per table and calendar month."""
+    layers.backfill(spark, delivery, store, months=[month], read=read_csv_delivery)
+    return reports.rows_per_month(spark, layers.stored_tables(spark, store))
+
+
 def rebuild_late_months(spark: SparkSession, feed_dir: str, store: Store, cutoff=LATE_CUTOFF) -> DataFrame:
     """Rebuild every calendar month that received rows after ``cutoff``.
 
@@ -260,29 +286,29 @@ def late_row_rebuild(spark: SparkSession, feed_dir: str, cutoff=LATE_CUTOFF) ->
 # ---------------------------------------------------------------- reading stored tables
 
 
-def _stored_silver(spark, feed_dir) -> Store:
-    store = Store.fresh(spark)
-    layers.land_bronze(spark, feed_dir, store)
-    layers.build_silver(spark, store)
-    return store
+def _stored_silver(spark: SparkSession, feed_dir: str, feed: str, store: Store | None) -> tuple[Store, DataFrame]:
+    """A stored silver table; without a ``store``, only that table and its bronze are built."""
+    bronze = layers.BRONZE_OF_FEED[feed]
+    if store is None:
+        store = Store.fresh(spark)
+        layers.land_bronze(spark, feed_dir, store, feeds=(feed,))
+        layers.build_silver(spark, store, tables=(bronze,))
+    return store, layers.read_silver(spark, store, layers.SILVER_OF_BRONZE[bronze])
 
 
-def read_snapshot(spark: SparkSession, feed_dir: str, day=REFRESH_MONTH) -> DataFrame:
+def read_snapshot(spark: SparkSession, feed_dir: str, day=REFRESH_MONTH, store: Store | None = None) -> DataFrame:
     """One stored month of the silver ledger, read from its partition folder only."""
-    store = _stored_silver(spark, feed_dir)
-    return layers.read_silver(spark, store, SILVER_LOANS).where(F.col("snapshot_date") == F.lit(day))
+    return _stored_silver(spark, feed_dir, LEDGER, store)[1].where(F.col("snapshot_date") == F.lit(day))
 
 
-def read_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+def read_history(spark: SparkSession, feed_dir: str, store: Store | None = None) -> DataFrame:
     """Every stored month of silver financials as one table, schema as written."""
-    store = _stored_silver(spark, feed_dir)
-    return layers.read_silver(spark, store, SILVER_FINANCIALS)
+    return _stored_silver(spark, feed_dir, FINANCIALS, store)[1]
 
 
-def union_snapshots(spark: SparkSession, feed_dir: str) -> DataFrame:
+def union_snapshots(spark: SparkSession, feed_dir: str, store: Store | None = None) -> DataFrame:
     """Each stored month of the silver ledger read on its own, stacked by column name."""
-    store = _stored_silver(spark, feed_dir)
-    stored = layers.read_silver(spark, store, SILVER_LOANS)
+    stored = _stored_silver(spark, feed_dir, LEDGER, store)[1]
     return stack_snapshots([stored.where(F.col("snapshot_date") == F.lit(m)) for m in month_dates()])
 
 
@@ -297,11 +323,9 @@ def stack_snapshots(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def tolerant_history_scan(spark: SparkSession, feed_dir: str) -> DataFrame:
+def tolerant_history_scan(spark: SparkSession, feed_dir: str, store: Store | None = None) -> DataFrame:
     """Scan every stored silver file, skipping and reporting unreadable ones."""
-    from loanlake.sources.tolerant import tolerant_scan_report
-
-    store = _stored_silver(spark, feed_dir)
+    store, _ = _stored_silver(spark, feed_dir, FINANCIALS, store)
     return tolerant_scan_report(spark, store.path(SILVER_FINANCIALS), SILVER_FINANCIALS_SCHEMA)
 
 
@@ -328,6 +352,33 @@ def cohort_bad_rate_by_mob(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.cohort_bad_rate_by_mob(loans_silver(spark, feed_dir))
 
 
+def stored_risk_reports(spark: SparkSession, feed_dir: str, store: Store | None = None) -> DataFrame:
+    """All nine default-rate reports from the stored silver tables of ``store``.
+
+    Without a ``store``, silver is built in a new one first; the reports read only that."""
+    if store is None:
+        store = Store.fresh(spark)
+        layers.land_bronze(spark, feed_dir, store)
+        layers.build_silver(spark, store)
+    silver = [layers.read_silver(spark, store, t) for t in (SILVER_LOANS, SILVER_ATTRIBUTES, SILVER_FINANCIALS)]
+    return reports.all_default_rates(spark, *silver)
+
+
+def roll_rate_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Share of loans moving between delinquency buckets from one month to the next."""
+    return risk.roll_rate_matrix(spark, loans_silver(spark, feed_dir))
+
+
+def vintage_default_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Cumulative default rate per loan-start month and months on book."""
+    return risk.vintage_default_curve(loans_silver(spark, feed_dir))
+
+
+def arrears_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Loan-months whose arrears do not follow from the month before."""
+    return risk.arrears_reconciliation(feed_rows(spark, feed_dir, LEDGER))
+
+
 def overdue_without_due_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per snapshot, ledger rows whose dpd is undefined (arrears with nothing due)."""
     return reports.overdue_without_due_audit(loans_silver(spark, feed_dir))
@@ -359,6 +410,11 @@ def label_store_null_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.label_store_null_audit(_labels(spark, feed_dir))
 
 
+def label_store_dedup_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per label month, label rows that repeat a loan, by what repeats them."""
+    return risk.label_store_dedup_audit(loans_silver(spark, feed_dir), _labels(spark, feed_dir))
+
+
 def label_store_preview(spark: SparkSession, feed_dir: str) -> DataFrame:
     """First five label rows in a fixed order, with the store's row count."""
     return reports.label_store_preview(_labels(spark, feed_dir))
@@ -421,12 +477,16 @@ def default_rate_by_dti(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Pearson correlation matrix over the analysis rows, NULLs dropped pair by pair."""
-    return stats.correlation_matrix(analysis_frame(spark, feed_dir))
+    loans, attrs, fin = _silver_three(spark, feed_dir)
+    fin = fin.withColumn("credit_util_ratio_norm", reports.utilization_norm())
+    return stats.correlations(pair_moments(loans, attrs, fin, stats.CORR_COLS))
 
 
 def standardize_features(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Z-scored age, income, card count and debt-to-income over the complete analysis rows."""
-    return stats.standardize(analysis_frame(spark, feed_dir))
+    age, *amounts = stats.SCORE_FEATURES
+    loans, attrs, fin = _silver_three(spark, feed_dir)
+    return stats.standardize(analysis.analysis_frame(loans, attrs, fin), complete_moments(loans, attrs, fin, age, amounts))
 
 
 def mutual_information_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -439,3 +499,14 @@ def mutual_information_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
 def feature_importance_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The four customer features ranked by mutual information with default, lowest first."""
     return stats.feature_ranking(mutual_information_scores(spark, feed_dir))
+
+
+def default_scorecard(spark: SparkSession, feed_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit a default scorecard, keep it at ``model_path``, and score every loan not yet six months on book.
+
+    Without a path the model goes to a fresh folder of the shared directory."""
+    path = model_path or fresh_dir(spark, "default-scorecard")
+    age, *amounts = stats.SCORE_FEATURES
+    loans, attrs, fin = _silver_three(spark, feed_dir)
+    scorecard.fit_scorecard(analysis_frame_origination(spark, feed_dir), stats.SCORE_FEATURES, path)
+    return scorecard.score_loans(scorecard.young_loans(loans), attrs, fin, age, amounts, path)

@@ -13,7 +13,7 @@ Three ways to attach features to a ledger row:
   a tie).  It never multiplies rows.
 
 All joins are equi-joins on the customer id, so Spark picks broadcast or
-sort-merge by measured size and adaptive execution splits a skewed customer.
+sort-merge by measured size.
 """
 
 from __future__ import annotations
@@ -35,9 +35,14 @@ def snapshot_join(loans: DataFrame, attrs: DataFrame | None, fin: DataFrame, fin
 
 
 def history_join(loans: DataFrame, attrs: DataFrame, attr_cols, fin: DataFrame, fin_cols) -> DataFrame:
-    """Left-join every attribute row and then every financial row of the
-    customer, ignoring dates."""
-    return loans.join(attrs.select(KEY, *attr_cols), KEY, "left").join(fin.select(KEY, *fin_cols), KEY, "left")
+    """Left-join every attribute row and every financial row of the customer,
+    ignoring dates.
+
+    The two feature tables are joined with each other first.  The ledger then
+    takes part in one join only, whose skewed partitions adaptive execution can
+    split; behind a second join on the same key it would not."""
+    features = attrs.select(KEY, *attr_cols).join(fin.select(KEY, *fin_cols), KEY, "full")
+    return loans.join(features, KEY, "left")
 
 
 def as_of_features(keys: DataFrame, features: DataFrame, cols, key_date: str = "loan_start_date") -> DataFrame:

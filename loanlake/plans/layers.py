@@ -90,19 +90,20 @@ def read_label_store(spark: SparkSession, store: Store, label_def: str | None =
 
 def land_bronze(
     spark: SparkSession, feed_dir: str, store: Store, start=DEFAULT_START, end=DEFAULT_END, months=None,
-    feeds=(LEDGER, ATTRIBUTES, FINANCIALS), landed_by=None,
+    feeds=(LEDGER, ATTRIBUTES, FINANCIALS), landed_by=None, read=read_feed,
 ) -> dict:
     """Land the calendar-month rows of each feed, unchanged, as header CSV.
 
     ``landed_by`` (a timestamp) lands only rows that had arrived by then,
-    rebuilding the bronze layer as it stood at that moment.
+    rebuilding the bronze layer as it stood at that moment.  ``read`` opens a
+    feed: ``read_feed`` for Parquet, ``read_csv_delivery`` for header CSV.
 
     Returns ``{bronze table: {month: rows}}`` for every requested month.
     """
     days = _months(start, end, months)
     out = {}
     for feed in feeds:
-        rows = calendar_rows(read_feed(spark, feed_dir, feed), dates=days)
+        rows = calendar_rows(read(spark, feed_dir, feed), dates=days)
         if landed_by is not None:
             rows = rows.where(F.col("landed_at") <= F.lit(landed_by).cast("timestamp"))
         out[BRONZE_OF_FEED[feed]] = write_snapshots(rows, store.path(BRONZE_OF_FEED[feed]), days, fmt="csv")
@@ -149,19 +150,29 @@ def build_gold(
 
 def backfill(
     spark: SparkSession, feed_dir: str, store: Store, start=DEFAULT_START, end=DEFAULT_END, months=None,
-    mob: int = 6, dpd: int = 30, landed_by=None,
+    mob: int = 6, dpd: int = 30, landed_by=None, read=read_feed,
 ) -> dict:
     """Bronze, then silver from bronze, then gold from silver, for the
     requested months; returns rows written per table and month.
 
-    ``landed_by`` restricts bronze to rows that had arrived by then."""
+    ``landed_by`` restricts bronze to rows that had arrived by then, and
+    ``read`` opens the feeds (see ``land_bronze``)."""
     days = _months(start, end, months)
-    out = land_bronze(spark, feed_dir, store, months=days, landed_by=landed_by)
+    out = land_bronze(spark, feed_dir, store, months=days, landed_by=landed_by, read=read)
     out.update(build_silver(spark, store, months=days))
     out.update(build_gold(spark, store, months=days, mob=mob, dpd=dpd))
     return out
 
 
+def stored_tables(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
+    """All seven stored tables by name."""
+    return (
+        {t: read_bronze(spark, store, t) for t in FEED_OF_BRONZE}
+        | {t: read_silver(spark, store, t) for t in SILVER_SCHEMAS}
+        | {GOLD_LABEL_STORE: read_label_store(spark, store)}
+    )
+
+
 def counts_frame(spark: SparkSession, written: dict) -> DataFrame:
     """``{table: {month: rows}}`` as ``(table_name, snapshot_date, row_count)``.
 

@@ -388,3 +388,60 @@ SELECT CASE WHEN l.dpd >= 30 THEN 1 ELSE 0 END AS "default", a.Age, a.age_group,
        f.Annual_Income, f.Num_Credit_Card, f.Credit_Utilization_Ratio, f.debt_to_income_ratio, l.mob
 FROM l LEFT JOIN a ON a.rid = l.rid LEFT JOIN f ON f.rid = l.rid
 """
+
+_BUCKET = (
+    "CASE WHEN coalesce(dpd, 0) >= 90 THEN '90+' WHEN coalesce(dpd, 0) >= 60 THEN '60-89' "
+    "WHEN coalesce(dpd, 0) >= 30 THEN '30-59' WHEN coalesce(dpd, 0) >= 1 THEN '1-29' ELSE 'current' END"
+)
+
+ROLL_RATE_MATRIX = f"""
+WITH states AS (
+  SELECT loan_id, snapshot_date, {_BUCKET} AS bucket
+  FROM ({SILVER_LEDGER_ROWS})
+  QUALIFY row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY landed_at DESC, coalesce(dpd, 0) DESC) = 1
+), moves AS (
+  SELECT a.bucket AS from_bucket, b.bucket AS to_bucket, count(*) AS moves
+  FROM states a JOIN states b ON b.loan_id = a.loan_id AND b.snapshot_date = a.snapshot_date + INTERVAL 1 MONTH
+  GROUP BY ALL
+), names AS (SELECT unnest(['current', '1-29', '30-59', '60-89', '90+']) AS bucket)
+SELECT f.bucket AS from_bucket, t.bucket AS to_bucket, coalesce(moves, 0) AS moves,
+       CASE WHEN sum(moves) OVER (PARTITION BY f.bucket) > 0
+            THEN coalesce(moves, 0) / sum(moves) OVER (PARTITION BY f.bucket) END AS share
+FROM names f CROSS JOIN names t LEFT JOIN moves ON from_bucket = f.bucket AND to_bucket = t.bucket
+"""
+
+VINTAGE_DEFAULT_CURVE = f"""
+WITH rows AS (
+  SELECT loan_id, date_trunc('month', loan_start_date)::DATE AS start_month, mob, coalesce(dpd, 0) >= 30 AS bad
+  FROM (SELECT *, max(landed_at) OVER (PARTITION BY loan_id, snapshot_date) AS landed_last FROM ({SILVER_LEDGER_ROWS}))
+  WHERE landed_at = landed_last AND loan_start_date IS NOT NULL
+), grid AS (SELECT DISTINCT start_month, mob FROM rows)
+SELECT start_month, mob, loans, defaulted_loans, defaulted_loans / loans AS cumulative_default_rate
+FROM (
+  SELECT g.start_month, g.mob, count(DISTINCT r.loan_id) AS loans,
+         count(DISTINCT CASE WHEN r.bad AND r.mob <= g.mob THEN r.loan_id END) AS defaulted_loans
+  FROM grid g JOIN rows r USING (start_month) GROUP BY g.start_month, g.mob
+)
+"""
+
+LABEL_STORE_DEDUP_AUDIT = f"""
+WITH per_loan AS (SELECT snapshot_date, loan_id, count(*) AS n FROM ({GOLD_LABEL_STORE}) GROUP BY ALL),
+ledger AS (SELECT snapshot_date, count(*) AS n FROM ({SILVER_LEDGER_ROWS}) WHERE mob = 6 GROUP BY ALL)
+SELECT snapshot_date, sum(p.n)::BIGINT AS label_rows, count(*) AS loans, count(*) FILTER (p.n > 1) AS repeated_loans,
+       any_value(l.n) - count(*) AS ledger_repeat_rows, sum(p.n)::BIGINT - any_value(l.n) AS feature_repeat_rows
+FROM per_loan p JOIN ledger l USING (snapshot_date) GROUP BY snapshot_date
+"""
+
+ARREARS_RECONCILIATION = f"""
+WITH months AS (
+  SELECT loan_id, snapshot_date, round(overdue_amt, 2)::DECIMAL(18, 2) AS overdue, round(due_amt, 2)::DECIMAL(18, 2) AS due,
+         round(paid_amt, 2)::DECIMAL(18, 2) AS paid
+  FROM lms_loan_daily WHERE {CALENDAR}
+  QUALIFY row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY landed_at DESC, overdue DESC NULLS LAST,
+                             paid DESC NULLS LAST, due DESC NULLS LAST) = 1
+)
+SELECT m.loan_id, m.snapshot_date, m.overdue::DOUBLE AS overdue_amt, (b.overdue + m.due - m.paid)::DOUBLE AS expected_overdue,
+       (m.overdue - (b.overdue + m.due - m.paid))::DOUBLE AS difference
+FROM months m JOIN months b ON b.loan_id = m.loan_id AND m.snapshot_date = b.snapshot_date + INTERVAL 1 MONTH
+WHERE m.overdue <> b.overdue + m.due - m.paid
+"""

@@ -42,7 +42,11 @@ def correlation_matrix(frame: DataFrame, cols=CORR_COLS) -> DataFrame:
             F.regr_syy(b, a).alias(f"syy_{i}_{j}"),
             F.regr_sxy(b, a).alias(f"sxy_{i}_{j}"),
         ]
-    moments = src.agg(*aggs)
+    return correlations(src.agg(*aggs), cols)
+
+
+def correlations(moments: DataFrame, cols=CORR_COLS) -> DataFrame:
+    """The matrix as rows from the one row of co-moments of every unordered pair."""
 
     def corr(i: int, j: int) -> Column:
         lo, hi = min(i, j), max(i, j)
@@ -67,26 +71,16 @@ def complete_rows(frame: DataFrame, features=SCORE_FEATURES) -> DataFrame:
     return frame.dropna(subset=list(features))
 
 
-def standardize(frame: DataFrame, features=SCORE_FEATURES, target: str = "default") -> DataFrame:
-    """Z-scores over the complete rows with the population deviation.
+def standardize(frame: DataFrame, moments: dict[str, tuple[float, float]], target: str = "default") -> DataFrame:
+    """Z-scores over the complete rows, from each feature's mean and population deviation.
 
-    The means and deviations are one global aggregation; its single row of
-    numbers is read back and applied as literals, so the z-scores are a
-    map-only projection.  A feature constant over the rows gets z = 0.
-    """
-    rows = complete_rows(frame, features).select(target, *[F.col(c).cast("double").alias(c) for c in features])
-    stats = rows.agg(
-        *[F.avg(c).alias(f"mu_{i}") for i, c in enumerate(features)],
-        *[F.stddev_pop(c).alias(f"sd_{i}") for i, c in enumerate(features)],
-    ).first()
-    z = []
-    for i, c in enumerate(features):
-        mu, sd = stats[f"mu_{i}"], stats[f"sd_{i}"]
-        if sd is not None and sd > 0:
-            z.append(((F.col(c) - F.lit(mu)) / F.lit(sd)).alias(f"{c}_z"))
-        else:
-            z.append(F.lit(0.0).alias(f"{c}_z"))
-    return rows.select(F.col(target).cast("int").alias(target), *z)
+    The moments are applied as literals, so the z-scores are a map-only
+    projection.  A feature constant over the rows (deviation 0) gets z = 0."""
+    z = [
+        ((F.col(c).cast("double") - F.lit(mean)) / F.lit(deviation) if deviation else F.lit(0.0)).alias(f"{c}_z")
+        for c, (mean, deviation) in moments.items()
+    ]
+    return complete_rows(frame, moments).select(F.col(target).cast("int").alias(target), *z)
 
 
 # ---------------------------------------------------------------- ranking

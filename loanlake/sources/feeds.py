@@ -48,3 +48,8 @@ def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     schema = FEED_SCHEMAS[name]
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path).select(*schema.names)
+
+
+def read_csv_delivery(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
+    """A feed from a folder of CSV deliveries, one folder ``<feed>.csv`` per feed; a stand-in for ``read_feed``."""
+    return read_csv_feed(spark, f"{feed_dir.rstrip('/')}/{name}.csv", name)

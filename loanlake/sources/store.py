@@ -83,7 +83,10 @@ CSV_OPTIONS = {
 # On read, an unquoted empty field is the parser's null marker and "" the
 # empty string; the marker is a NUL character no feed text consists of, so
 # the two stay apart.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "mode": "PERMISSIVE"}
+# Text may hold line breaks, so a file is read as a whole rather than split at
+# lines; writers keep files small enough for that.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "mode": "PERMISSIVE", "multiLine": "true"}
+CSV_ROWS_PER_FILE = 500_000
 
 PARTITION = "snapshot_date"
 
@@ -92,25 +95,6 @@ def _partition_dir(root: str, day) -> str:
     return f"{root.rstrip('/')}/{PARTITION}={day.isoformat()}"
 
 
-def cluster_by_partition(df: DataFrame, partition_cols, n_values: int) -> DataFrame:
-    """Shuffle rows so each output partition folder is written by a few tasks.
-
-    Written straight from an unordered scan, every input task would write a
-    file into every month's folder (tasks x months small files).  Rows are
-    instead hash-partitioned on the partition columns plus a spread key that
-    splits each month over about ``shuffle partitions / months`` tasks, so
-    a large month is still written in parallel and a month's file count
-    stays bounded.
-    """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = max(1, parts // max(1, n_values))
-    data_cols = [F.col(c) for c in df.columns if c not in partition_cols]
-    if spread == 1 or not data_cols:
-        return df.repartition(*partition_cols)
-    key = F.pmod(F.xxhash64(*data_cols), F.lit(spread))
-    return df.repartition(*partition_cols, key)
-
-
 def write_snapshots(
     df: DataFrame,
     root: str,
@@ -121,10 +105,12 @@ def write_snapshots(
 ) -> dict:
     """Replace exactly the requested months of a snapshot-partitioned table.
 
-    ``df`` must hold only rows of ``months``.  One dynamic-overwrite write
-    replaces the partitions that receive rows; per-month row counts are
-    gathered during that same write with ``observe``, so nothing is scanned
-    twice.  A requested month that received no rows is then overwritten with
+    ``df`` must hold only rows of ``months``.  Rows are first brought together
+    by month; adaptive execution sizes the writing tasks by data, so a large
+    month is written by many tasks and a small one leaves a single file.  One
+    dynamic-overwrite write replaces the partitions that receive rows; per-month
+    row counts are gathered during that same write with ``observe``, after the
+    shuffle, so nothing is scanned twice and repeated map tasks count once.  A requested month that received no rows is then overwritten with
     an empty dataset, so stale rows from an earlier run cannot survive.
 
     ``extra_partitions`` are partition columns written before the snapshot
@@ -141,7 +127,7 @@ def write_snapshots(
         counts = [F.count_if(F.col(PARTITION) == F.lit(m)).alias(f"m{i}") for i, m in enumerate(months)]
     else:
         counts = [F.count(F.lit(1)).alias("m_none")]
-    observed = cluster_by_partition(df.observe(obs, *counts), (*extra_partitions, PARTITION), len(months))
+    observed = df.hint("rebalance", *[F.col(c) for c in (*extra_partitions, PARTITION)]).observe(obs, *counts)
     writer = (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -149,7 +135,7 @@ def write_snapshots(
         .format(fmt)
     )
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE)
     writer.save(root)
     got = obs.get
     written = {m: int(got.get(f"m{i}", 0) or 0) for i, m in enumerate(months)}

@@ -20,16 +20,17 @@ def tolerant_read(spark: SparkSession, root: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(root)
 
 
+#: Parquet files begin and end with these bytes; one without rows is smaller than the limit.
+MAGIC, EMPTY_FILE_BYTES = b"PAR1", 1 << 16
+
+
 def tolerant_scan_report(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """One row per data file under ``root``: ``file_path``, ``bytes``,
-    ``rows_read`` and ``status`` (``read``, or ``skipped`` for a file that
-    gave no rows because it could not be opened or was empty)."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("path").alias("file_path"), F.col("length").alias("bytes"))
+    """One row per data file under ``root``: ``file_path``, ``bytes``, ``rows_read`` and ``status``.
+
+    ``status`` is ``read``, ``empty`` for an intact file without rows (a
+    cleared month has one), or ``skipped`` for a file that could not be opened."""
+    files = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(root)
     )
     read = (
         tolerant_read(spark, root, schema)
@@ -37,13 +38,18 @@ def tolerant_scan_report(spark: SparkSession, root: str, schema: StructType) ->
         .groupBy("file_path")
         .agg(F.count(F.lit(1)).alias("rows_read"))
     )
+    # Only small files are opened here: the length is known from the listing.
+    whole = (F.substring("content", 1, 4) == F.lit(MAGIC)) & (F.substring("content", -4, 4) == F.lit(MAGIC))
+    small = files.where(F.col("length") < EMPTY_FILE_BYTES).select(F.col("path").alias("file_path"), whole.alias("intact"))
     return (
-        listing.join(read, "file_path", "left")
+        files.select(F.col("path").alias("file_path"), F.col("length").alias("bytes"))
+        .join(read, "file_path", "left")
+        .join(small, "file_path", "left")
         .select(
             "file_path",
             "bytes",
             F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
-            F.when(F.col("rows_read") > 0, "read").otherwise("skipped").alias("status"),
+            F.when(F.col("rows_read") > 0, "read").when(F.col("intact"), "empty").otherwise("skipped").alias("status"),
         )
         .orderBy("file_path")
     )

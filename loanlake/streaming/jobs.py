@@ -23,6 +23,8 @@ read back; on a cluster the same queries run with a processing-time trigger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -42,6 +44,7 @@ from loanlake.sources.schemas import (
 from loanlake.sources.store import (
     BRONZE_LOANS,
     CSV_OPTIONS,
+    CSV_ROWS_PER_FILE,
     GOLD_LABEL_STORE,
     PARTITION,
     SILVER_ATTRIBUTES,
@@ -99,7 +102,7 @@ def append_partitioned(rows: DataFrame, root: str, checkpoint: str, fmt: str = "
         .option("checkpointLocation", checkpoint)
     )
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start(root)
 
@@ -195,38 +198,39 @@ class LabelStoreStream:
             extra_partitions=(LABEL_DEF,), static={LABEL_DEF: self.label_def},
         )
 
-    def batch_writer(self, feed: str):
-        table, _, _ = self.SILVER[feed]
-        root = self.store.path(table)
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
-            try:
-                # At most one row per calendar month reaches the driver.
-                months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
-                if not months:
-                    return
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's rows of each feed, then rebuild the months they touch."""
+        batch = batch.persist()
+        try:
+            touched = set()
+            # At most one row per feed and calendar month reaches the driver.
+            for feed, month in batch.select("feed", PARTITION).distinct().collect():
+                touched.add((feed, month))
+            for feed in {feed for feed, _ in touched}:
                 (
-                    batch.withColumn(BATCH, F.lit(int(batch_id)))
+                    batch.where(F.col("feed") == feed)
+                    .select(f"{feed}.*", F.lit(int(batch_id)).alias(BATCH))
+                    .hint("rebalance", F.col(PARTITION))
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .partitionBy(PARTITION, BATCH)
-                    .parquet(root)
+                    .parquet(self.store.path(self.SILVER[feed][0]))
                 )
-            finally:
-                batch.unpersist()
-            self.rebuild_months(months)
-
-        return write
-
-    def start(self, feed_dir: str, feed: str, once: bool = True) -> StreamingQuery:
-        _, clean, _ = self.SILVER[feed]
-        rows = clean(_calendar_stream(self.spark, feed_dir, feed))
-        writer = (
-            rows.writeStream.foreachBatch(self.batch_writer(feed))
-            .option("checkpointLocation", checkpoint_path(self.store, f"label_store_{feed}"))
+        finally:
+            batch.unpersist()
+        self.rebuild_months(month for _, month in touched)
+
+    def start(self, feed_dir: str, once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+        """One query over all three feeds, so a month never has two writers."""
+        feeds = []
+        for feed, (_, clean, _) in self.SILVER.items():
+            rows = clean(calendar_rows(read_feed_stream(self.spark, feed_dir, feed, max_files_per_trigger)))
+            feeds.append(rows.select(F.lit(feed).alias("feed"), PARTITION, F.struct("*").alias(feed)))
+        arriving = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
+        writer = arriving.writeStream.foreachBatch(self._write).option(
+            "checkpointLocation", checkpoint_path(self.store, "label_store")
         )
-        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 minutes")
         return writer.start()
 
     def read(self) -> DataFrame:
@@ -237,8 +241,7 @@ class LabelStoreStream:
 def streaming_label_store(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Six-month label store kept current from the three feed streams."""
     job = LabelStoreStream(spark, Store.fresh(spark))
-    for feed in (LEDGER, ATTRIBUTES, FINANCIALS):
-        run_until_caught_up(job.start(feed_dir, feed))
+    run_until_caught_up(job.start(feed_dir))
     return job.read()
 
 

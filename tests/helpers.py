@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, (float, np.floating)):
         if math.isnan(v):
             return None
-        return float(f"{float(v):.5g}")
+        return float(f"{float(v):.9g}")
     return v
 
 

@@ -14,7 +14,7 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     rows = [
         ("CUS_1", "  José Ñúñez ", "23_", "#F%$D@*&8", "\tEngineer", dt.date(2024, 1, 1), ts),
         ("CUS_2", 'Ann "Red", Smith', "", "123-45-6789", " _______ ", dt.date(2024, 2, 1), ts),
-        ("CUS_3", None, None, None, None, dt.date(2024, 2, 1), ts),
+        ("CUS_3", "two\nlines", "\r\n", None, '"\n,', dt.date(2024, 2, 1), ts),
         ("CUS_3", None, None, None, None, dt.date(2024, 2, 1), ts),
     ]
     df = spark.createDataFrame(rows, FEED_SCHEMAS[ATTRIBUTES])

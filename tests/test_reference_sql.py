@@ -46,6 +46,10 @@ CASES = {
     "feature_timing_coverage": (jobs.feature_timing_coverage, sql.FEATURE_TIMING_COVERAGE),
     "layer_row_counts": (jobs.layer_row_counts, sql.LAYER_ROW_COUNTS),
     "correlation_matrix": (jobs.correlation_matrix, sql.CORRELATION_MATRIX),
+    "roll_rate_matrix": (jobs.roll_rate_matrix, sql.ROLL_RATE_MATRIX),
+    "vintage_default_curve": (jobs.vintage_default_curve, sql.VINTAGE_DEFAULT_CURVE),
+    "label_store_dedup_audit": (jobs.label_store_dedup_audit, sql.LABEL_STORE_DEDUP_AUDIT),
+    "arrears_reconciliation": (jobs.arrears_reconciliation, sql.ARREARS_RECONCILIATION),
     "streaming_bronze_ledger": (streaming.streaming_bronze_ledger, sql.STREAMING_BRONZE_LEDGER),
     "streaming_silver_ledger": (streaming.streaming_silver_ledger, sql.STREAMING_SILVER_LEDGER),
     "streaming_silver_attributes": (streaming.streaming_silver_attributes, sql.STREAMING_SILVER_ATTRIBUTES),
@@ -61,6 +65,7 @@ CASES = {
 ODD = (
     "silver_loan_daily", "silver_attributes", "silver_financials", "gold_label_store",
     "default_rate_by_income", "history_join_fanout", "correlation_matrix", "streaming_label_store",
+    "roll_rate_matrix", "vintage_default_curve", "label_store_dedup_audit", "arrears_reconciliation",
 )
 
 

@@ -7,7 +7,9 @@ import math
 import numpy as np
 import pytest
 
+from loanlake import jobs
 from loanlake.plans import stats
+from loanlake.plans.history_moments import pair_moments
 from loanlake.plans.mutual_information import mutual_information, value_counts
 
 EULER = 0.5772156649015329
@@ -57,17 +59,34 @@ def test_mutual_information_matches_brute_force(spark):
     assert got["a"] > got["b"]
 
 
-def test_standardize_matches_numpy(spark):
-    rng = np.random.default_rng(3)
-    rows = [(int(rng.integers(0, 2)), float(rng.normal(30, 5)), float(rng.normal(1, 2))) for _ in range(200)]
-    rows.append((1, None, 1.0))  # incomplete row, left out
-    frame = spark.createDataFrame(rows, "default int, a double, b double")
-    got = stats.standardize(frame, features=("a", "b")).toPandas()
-    complete = np.array([(r[1], r[2]) for r in rows if r[1] is not None])
-    expected = (complete - complete.mean(axis=0)) / complete.std(axis=0)
-    assert len(got) == 200
-    assert np.allclose(np.sort(got["a_z"].to_numpy()), np.sort(expected[:, 0]))
-    assert np.allclose(np.sort(got["b_z"].to_numpy()), np.sort(expected[:, 1]))
+def test_standardize_matches_numpy(spark, feed_dir):
+    rows = stats.complete_rows(jobs.analysis_frame(spark, feed_dir)).select(*stats.SCORE_FEATURES).toPandas()
+    expected = rows.to_numpy(float)
+    expected = (expected - expected.mean(axis=0)) / expected.std(axis=0)
+    got = jobs.standardize_features(spark, feed_dir).drop("default").toPandas().to_numpy()
+    assert len(got) == len(expected)
+    assert np.allclose(np.sort(got, axis=0), np.sort(expected, axis=0))
+
+
+def test_constant_feature_standardizes_to_zero(spark):
+    frame = spark.createDataFrame([(1, 2.5), (0, 2.5), (0, None)], "default int, a double")
+    assert stats.standardize(frame, {"a": (2.5, 0.0)}).collect() == [(1, 0.0), (0, 0.0)]
+
+
+def test_history_correlation_equals_that_of_the_joined_rows(spark, feed_dir):
+    joined = {(r.col_a, r.col_b): r.corr for r in stats.correlation_matrix(jobs.analysis_frame(spark, feed_dir)).collect()}
+    got = {(r.col_a, r.col_b): r.corr for r in jobs.correlation_matrix(spark, feed_dir).collect()}
+    assert got == pytest.approx(joined, abs=1e-9)
+
+
+def test_constant_column_has_no_correlation(spark):
+    loans = spark.createDataFrame([("c", 40), ("c", 0), ("d", 0), (None, 50)], "Customer_ID string, dpd int")
+    attrs = spark.createDataFrame([("c", 0.1), ("d", 0.1), ("e", 5.0)], "Customer_ID string, age float")
+    fin = spark.createDataFrame([("c", 1.0), ("d", 2.0)], "Customer_ID string, income float")
+    cols = ("default", "age", "income")
+    got = {(r.col_a, r.col_b): r.corr for r in stats.correlations(pair_moments(loans, attrs, fin, cols), cols).collect()}
+    assert got["default", "income"] == pytest.approx(-0.5)
+    assert got["age", "income"] is None and got["age", "age"] is None and got["default", "default"] == 1
 
 
 def test_feature_ranking_lowest_first(spark):
@@ -113,8 +132,6 @@ def _noisy_brute_force(x: np.ndarray, y: np.ndarray, rng, k: int = 3) -> float:
 
 
 def test_mutual_information_on_analysis_rows(spark, feed_dir):
-    from loanlake import jobs
-
     frame = jobs.analysis_frame(spark, feed_dir)
     got = {r.Feature: r.Importance for r in jobs.mutual_information_scores(spark, feed_dir).collect()}
     assert got == pytest.approx(scores(frame, stats.SCORE_FEATURES))

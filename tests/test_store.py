@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanlake import jobs
 from loanlake.plans import layers
 from loanlake.sources.schemas import SILVER_LOANS_SCHEMA
-from loanlake.sources.store import SILVER_LOANS, Store, read_snapshots, write_snapshots
+from loanlake.sources.store import GOLD_LABEL_STORE, SILVER_LOANS, Store, read_snapshots, write_snapshots
 
 JAN, FEB, MAR = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)
 DDL = "k string, v int, snapshot_date date"
@@ -83,6 +83,37 @@ def test_single_month_refresh_touches_one_month(spark, feed_dir):
     assert sorted(map(tuple, after.collect()), key=repr) == before_rows
 
 
+def test_refresh_clears_months_without_rows(spark, feed_dir):
+    """A month whose rows yield no labels, and one the feeds know nothing of, end up empty."""
+    store, unknown, unlabelled = Store.fresh(spark), dt.date(2031, 1, 1), dt.date(2023, 1, 1)
+    stale = jobs.gold_label_store(spark, feed_dir).limit(3)
+    for month in (unknown, unlabelled):
+        rows = stale.withColumn("snapshot_date", F.lit(month))
+        write_snapshots(rows, store.path(GOLD_LABEL_STORE), [month], extra_partitions=("label_def",), static={"label_def": "30dpd_6mob"})
+        assert layers.read_label_store(spark, store).count() == 3
+        assert jobs.single_month_refresh(spark, feed_dir, month, store).count() == 0
+        assert layers.read_label_store(spark, store).count() == 0
+
+
+def test_large_month_is_written_by_several_tasks(spark):
+    root, before = Store.fresh(spark).path("t"), {}
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.shuffle.partitions": "2"}
+    for key, value in small.items():
+        before[key] = spark.conf.get(key)
+        spark.conf.set(key, value)
+    try:
+        rows = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("k"), F.lit(JAN).alias("snapshot_date"))
+        few = spark.createDataFrame([("a", FEB)], "k string, snapshot_date date")
+        assert write_snapshots(rows.union(few), root, [JAN, FEB, MAR]) == {JAN: 200_000, FEB: 1, MAR: 0}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    written = spark.read.parquet(root).select("snapshot_date", F.col("_metadata.file_path").alias("file")).distinct()
+    files = written.groupBy("snapshot_date").agg(F.count("file").alias("n")).collect()
+    sizes = {r.snapshot_date: r.n for r in files}
+    assert sizes[JAN] > 1 and sizes[FEB] == 1
+
+
 def test_tolerant_scan_skips_and_reports_a_broken_file(spark):
     from loanlake.sources.tolerant import tolerant_read, tolerant_scan_report
 
@@ -91,11 +122,12 @@ def test_tolerant_scan_skips_and_reports_a_broken_file(spark):
     rows = spark.createDataFrame([("a", 1, JAN), ("b", 2, FEB)], DDL)
     write_snapshots(rows, root, [JAN, FEB])
     schema = spark.createDataFrame([], DDL).schema
+    write_snapshots(rows.where("v = 0"), root, [JAN])
     # A made-up damaged file: bytes that are not Parquet.
     broken = f"{root}/snapshot_date={FEB.isoformat()}/part-broken.parquet"
     with open(broken.replace("file:", ""), "wb") as fh:
         fh.write(b"not a parquet file")
-    assert tolerant_read(spark, root, schema).count() == 2
-    report = {r["file_path"].rsplit("/", 1)[-1]: r["status"] for r in tolerant_scan_report(spark, root, schema).collect()}
-    assert "part-broken.parquet" in report
-    assert report["part-broken.parquet"] != report[next(k for k in report if k != "part-broken.parquet")]
+    assert tolerant_read(spark, root, schema).count() == 1
+    status = {r["file_path"].split("/")[-2:][0][-10:] + r["file_path"][-14:-8]: r["status"] for r in tolerant_scan_report(spark, root, schema).collect()}
+    assert status.pop(f"{FEB}broken") == "skipped"
+    assert {key[:10]: found for key, found in status.items()} == {str(JAN): "empty", str(FEB): "read"}

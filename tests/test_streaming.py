@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from loanlake import jobs
-from loanlake.sources.feeds import LEDGER, read_feed
+from loanlake.sources.feeds import ATTRIBUTES, FINANCIALS, LEDGER, read_feed
 from loanlake.sources.schemas import SILVER_LOANS_SCHEMA
 from loanlake.sources.store import SILVER_LOANS, Store, fresh_dir, read_snapshots
 from loanlake.streaming import jobs as streaming
@@ -39,9 +41,15 @@ def test_stopped_stream_resumes_without_loss_or_repeats(spark, feed_dir):
     assert os.path.basename(streaming.stream_path(landing, LEDGER)) == f"{LEDGER}.parque[t]"
 
 
-def test_label_store_stream_takes_late_features(spark, feed_dir):
-    """Features streamed after the ledger still reach their label rows."""
-    got = streaming.streaming_label_store(spark, feed_dir)
-    batch = jobs.gold_label_store(spark, feed_dir)
+def test_label_store_stream_takes_rows_of_all_feeds_in_any_order(spark, feed_dir):
+    """Three deliveries while the stream runs on; features may arrive before or after their loans."""
+    landing, job = fresh_dir(spark, "landing"), streaming.LabelStoreStream(spark, Store.fresh(spark))
+    parts = {LEDGER: (0, 1, 2), ATTRIBUTES: (2, 0, 1), FINANCIALS: (1, 2, 0)}
+    for delivery in range(3):
+        for feed, order in parts.items():
+            rows = read_feed(spark, feed_dir, feed).where(F.pmod(F.hash("Customer_ID"), F.lit(3)) == order[delivery])
+            rows.write.mode("append").parquet(f"{landing}/{feed}.parquet")
+        streaming.run_until_caught_up(job.start(landing))
+    got, batch = job.read(), jobs.gold_label_store(spark, feed_dir)
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
