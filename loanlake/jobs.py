@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions import month_dates
+from loanlake.operators.gold import LABEL_FEATURES
 from loanlake.operators.gold import gold_label_store as label_store_rows
 from loanlake.operators.gold import gold_labels as label_rows
 from loanlake.operators.silver import (
@@ -374,6 +375,16 @@ def vintage_default_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
     return risk.vintage_default_curve(loans_silver(spark, feed_dir))
 
 
+def cure_rate_after_default(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Share of loans current again within 3, 6 and 12 months of first reaching 30 days past due."""
+    return risk.cure_rate_after_default(loans_silver(spark, feed_dir))
+
+
+def feature_drift(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How far each label-store feature has moved per label month from its values before 2024."""
+    return risk.feature_drift(_labels(spark, feed_dir), LABEL_FEATURES)
+
+
 def arrears_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Loan-months whose arrears do not follow from the month before."""
     return risk.arrears_reconciliation(feed_rows(spark, feed_dir, LEDGER))

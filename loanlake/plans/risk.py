@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +24,18 @@ def delinquency_bucket(dpd: Column) -> Column:
     return bucket
 
 
+def monthly_states(loans: DataFrame) -> DataFrame:
+    """``loan_id``, ``snapshot_date`` and ``dpd``: a loan's state in a month is that of its row
+    landed last, the highest days past due among several; NULL counts as 0."""
+    latest = F.max(F.struct("landed_at", F.coalesce("dpd", F.lit(0)).alias("dpd")))
+    return loans.groupBy(*LOAN_MONTH).agg(latest["dpd"].alias("dpd"))
+
+
 def roll_rate_matrix(spark: SparkSession, loans: DataFrame) -> DataFrame:
     """Moves of loans between delinquency buckets from one month to the next, for all 25 pairs.
 
-    A loan's state in a month is that of its row landed last, the highest days
-    past due among several.  ``share`` is the share of all moves out of ``from_bucket``."""
-    latest = F.max(F.struct("landed_at", F.coalesce("dpd", F.lit(0)).alias("dpd")))
-    states = loans.groupBy(*LOAN_MONTH).agg(delinquency_bucket(latest["dpd"]).alias("from_bucket"))
+    ``share`` is the share of all moves out of ``from_bucket``."""
+    states = monthly_states(loans).withColumn("from_bucket", delinquency_bucket(F.col("dpd")))
     by_month = Window.partitionBy("loan_id").orderBy("snapshot_date")
     moves = (
         states.withColumn("to_bucket", F.lead("from_bucket").over(by_month))
@@ -108,3 +115,59 @@ def arrears_reconciliation(ledger: DataFrame) -> DataFrame:
         .where("difference <> 0")
         .select(*LOAN_MONTH, *[F.col(c).cast("double").alias(c) for c in ("overdue_amt", "expected_overdue", "difference")])
     )
+
+
+def cure_rate_after_default(loans: DataFrame, dpd: int = 30, horizons: Sequence[int] = (3, 6, 12)) -> DataFrame:
+    """Per month in which loans first reach ``dpd`` days past due: how many are current again later.
+
+    ``cured_<n>m`` is the share with a month of 0 days past due among the ``n``
+    months that follow, NULL where the ledger does not reach that far yet."""
+    states = monthly_states(loans)
+    late = F.when(F.col("dpd") >= dpd, F.col("snapshot_date"))
+    defaulted = states.withColumns(
+        {
+            "default_month": F.min(late).over(Window.partitionBy("loan_id")),
+            "months_after": F.months_between("snapshot_date", F.min(late).over(Window.partitionBy("loan_id"))),
+        }
+    ).where("months_after >= 0")
+    per_loan = defaulted.groupBy("default_month", "loan_id").agg(
+        F.min(F.when(F.col("dpd") == 0, F.col("months_after"))).alias("cured_after")
+    )
+    last = loans.agg(F.max("snapshot_date")).first()[0]
+    rates = [
+        F.when(F.add_months("default_month", n) <= F.lit(last), F.avg((F.coalesce("cured_after", F.lit(n + 1)) <= n).cast("double"))).alias(f"cured_{n}m")
+        for n in horizons
+    ]
+    return per_loan.groupBy("default_month").agg(F.count(F.lit(1)).alias("loans"), *rates)
+
+
+def feature_drift(labels: DataFrame, features: Sequence[str], baseline_end: str = "2024-01-01", bins: int = 10) -> DataFrame:
+    """Population stability index of each feature per label month, against the months before ``baseline_end``.
+
+    Values fall into ``bins`` ranges that the baseline fills evenly, and missing
+    ones into a range of their own; half a row is added to each range, so an
+    empty one stays finite.  Above 0.25, a population is usually taken to have changed."""
+    early = F.col("snapshot_date") < F.to_date(F.lit(baseline_end))
+    inner = [i / bins for i in range(1, bins)]
+    edges = labels.where(early).agg(*[F.percentile_approx(F.col(c).cast("double"), inner).alias(c) for c in features]).first()
+    ranges = [
+        F.struct(
+            F.lit(c).alias("feature"),
+            sum((F.when(F.col(c) > e, 1).otherwise(0) for e in sorted(set(edges[c] or []))), F.when(F.col(c).isNull(), -1).otherwise(0)).alias("range"),
+        )
+        for c in features
+    ]
+    filled = labels.select("snapshot_date", early.alias("early"), F.explode(F.array(*ranges)).alias("r")).select("snapshot_date", "early", "r.*")
+    counts = filled.groupBy("feature", "snapshot_date", "range").agg(F.count(F.lit(1)).alias("rows"), F.count_if("early").alias("base"))
+    months = counts.select("feature", "snapshot_date").distinct()
+    base = counts.groupBy("feature", "range").agg(F.sum("base").alias("base"))
+    every = months.join(base, "feature").join(counts.drop("base"), ["feature", "snapshot_date", "range"], "left")
+
+    def share(column: str, keys: tuple[str, ...]) -> Column:
+        rows = F.coalesce(column, F.lit(0)) + 0.5
+        return rows / F.sum(rows).over(Window.partitionBy(*keys))
+
+    by_month = ("feature", "snapshot_date")
+    shares = every.select(*by_month, share("rows", by_month).alias("now"), share("base", by_month).alias("then"))
+    index = F.sum((F.col("now") - F.col("then")) * F.log(F.col("now") / F.col("then")))
+    return shares.groupBy(*by_month).agg(index.alias("stability_index")).orderBy(*by_month)

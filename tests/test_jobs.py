@@ -129,3 +129,22 @@ def test_scorecard_maximises_the_likelihood(spark, feed_dir):
     both = scored.join(known, ["Customer_ID", "loan_start_date"]).select("default_probability", *jobs.stats.SCORE_FEATURES).dropna().toPandas().to_numpy(float)
     expected = 1 / (1 + np.exp(-np.column_stack([np.ones(len(both)), (both[:, 1:] - mean) / deviation]) @ weights))
     assert len(both) > 5 and np.allclose(both[:, 0], expected, atol=1e-3)
+
+
+def test_cured_loans_are_counted_by_horizon(spark):
+    months = [dt.date(2023, m, 1) for m in range(1, 9)]
+    paths = {"back": [0, 31, 61, 0, 0, 0, 0, 0], "late": [0, 31, 31, 31, 31, 0, 0, 0], "never": [0, 31, 60, 90, 99, 99, 99, 99], "new": [0] * 7 + [45]}
+    states = [(name, month, dpd, dt.datetime(2024, 1, 1)) for name, path in paths.items() for month, dpd in zip(months, path)]
+    states.append(("back", months[1], 0, dt.datetime(2023, 1, 1)))  # replaced by the row that landed later
+    loans = spark.createDataFrame(states, "loan_id string, snapshot_date date, dpd int, landed_at timestamp")
+    assert rows(jobs.risk.cure_rate_after_default(loans), "default_month", "loans", "cured_3m", "cured_6m", "cured_12m") == [
+        (months[1], 3, pytest.approx(1 / 3), pytest.approx(2 / 3), None), (months[7], 1, None, None, None),
+    ]
+
+
+def test_drift_is_zero_until_values_move(spark):
+    early, same, moved = dt.date(2023, 5, 1), dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+    values = [(m, float(v)) for m in (early, same) for v in range(1000)] + [(moved, float(v) + 500) for v in range(1000)] + [(moved, None)] * 50
+    drift = jobs.risk.feature_drift(spark.createDataFrame(values, "snapshot_date date, x double"), ["x"])
+    found = {r.snapshot_date: r.stability_index for r in drift.collect()}
+    assert found[early] == found[same] == pytest.approx(0, abs=1e-6) and found[moved] > 1
