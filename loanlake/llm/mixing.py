@@ -75,17 +75,15 @@ def mix(
     """
     targets = source_targets(documents.select("source", "size"), weights, share, passes)
     shuffled = documents.withColumn("mix_order", F.xxhash64("doc_id", F.lit(seed)))
-    served = running_total(shuffled, "source", "mix_order", "size", "mix_served", ties=("doc_id", "size"))
-    by_source = targets.withColumnRenamed("source", "mix_source")
+    served = running_total(shuffled, "source", "mix_order", "size", "mix_served", ("doc_id", "size"), targets)
     copies = F.transform(
         F.sequence(F.lit(0), F.lit(passes - 1)),
         lambda done: (F.col("mix_served") + done * F.col("source_size")) / F.col("weight"),
     )
     half = F.col("size") / F.col("weight") / 2
     return (
-        served.join(by_source, served["source"].eqNullSafe(by_source["mix_source"]))
-        .withColumn("times", F.filter(copies, lambda t: (F.col("size") > 0) & (t - half <= F.col("cut"))))
-        .drop("mix_order", "mix_served", "mix_source", "weight", "cut")
+        served.withColumn("times", F.filter(copies, lambda t: (F.col("size") > 0) & (t - half <= F.col("cut"))))
+        .drop("mix_order", "mix_served", "weight", "cut")
     )
 
 

@@ -33,7 +33,8 @@ def delete_folder(spark: SparkSession, folder: str) -> None:
 
 
 def running_total(
-    df: DataFrame, group: str, order: str, value: str, out: str, ties: tuple[str, ...] = (), slices_log2: int = 10
+    df: DataFrame, group: str, order: str, value: str, out: str, ties: tuple[str, ...] = (),
+    about: DataFrame | None = None, slices_log2: int = 10,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` up to and including each row, within ``group``.
 
@@ -41,19 +42,23 @@ def running_total(
     large, into even slices.  Slice sums (at most ``2**slices_log2`` rows a
     group) give each slice its starting total, and only the rows of one slice
     are then sorted together.  NULL is a group like any other.
+
+    ``about`` may hold more columns about each ``group``, which are added too.
+    They travel with the slice sums, so rows are shuffled once in all.
     """
-    place, before = f"{out}_slice", f"{out}_before"
-    sliced = df.withColumn(place, F.shiftright(order, 64 - slices_log2))
-    sums = sliced.groupBy(F.col(group).alias(f"{out}_group"), F.col(place).alias(f"{out}_of")).agg(
-        F.sum(value).alias(f"{out}_sum")
-    )
-    earlier = Window.partitionBy(f"{out}_group").orderBy(f"{out}_of").rowsBetween(Window.unboundedPreceding, -1)
+    # A struct that holds NULL equals another one, so it can serve as a plain key.
+    key, place, before = f"{out}_key", f"{out}_slice", f"{out}_before"
+    sliced = df.withColumns({key: F.struct(F.col(group)), place: F.shiftright(order, 64 - slices_log2)})
+    sums = sliced.groupBy(key, place).agg(F.sum(value).alias(f"{out}_sum"))
+    earlier = Window.partitionBy(key).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.withColumn(before, F.coalesce(F.sum(f"{out}_sum").over(earlier), F.lit(0))).drop(f"{out}_sum")
-    within = Window.partitionBy(group, place).orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    if about is not None:
+        starts = starts.join(about.withColumn(key, F.struct(F.col(group))).drop(group), key)
+    within = Window.partitionBy(key, place).orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.join(starts, sliced[group].eqNullSafe(starts[f"{out}_group"]) & (sliced[place] == starts[f"{out}_of"]))
+        sliced.join(starts, [key, place])
         .withColumn(out, F.sum(value).over(within) + F.col(before))
-        .drop(place, before, f"{out}_group", f"{out}_of")
+        .drop(key, place, before)
     )
 
 
