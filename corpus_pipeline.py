@@ -65,16 +65,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text; a digest of the decoded tokens lets readers check what they decode."""
-    tokenizer = bpe.tokenizer_file()
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), tokenizer)
-    decoded = bpe.decode(encoded.withColumn("tokens", F.col("token_ids")), tokenizer)
-    return decoded.select(
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.tokenizer_file(), decoded=True)
+    return encoded.select(
         "doc_id",
         "lang",
         "source",
-        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-        F.col("tokens").alias("token_ids"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        "token_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

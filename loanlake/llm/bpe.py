@@ -35,11 +35,28 @@ from tokenizers import Tokenizer
 #: Ends a word inside the automaton; the vocabulary writes it as a suffix of several characters.
 WORD_END = "\x00"
 
-#: Words and token pairs remembered by a Python worker; when full, it starts anew.
-REMEMBERED = 600_000
+#: Token pairs, and recent words, that a Python worker remembers; of words, as many older ones too.
+REMEMBERED = 150_000
+
+#: Two ids make one number: the left one moves up by so many bits.
+PAIR = 20
+
+#: The left half of a pair whose right token begins a word.
+START = (1 << PAIR) - 1 << PAIR
+
+#: The rank of a merge that never comes.
+NEVER = 1 << 60
+
+#: Texts converted at a time.
+ROWS = 256
 
 _BEYOND_LATIN = re.compile(r"[^\x00-ɏ]")
 
+#: The usual split into contractions, words, single digits and other signs, for Latin texts in
+#: lower case.  The standard library takes raised digits and fractions for letters.
+LATIN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LATIN_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\w \t-\r\x85\xa0]|_)+")
+
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
     """The text of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -59,85 +76,81 @@ class Encoder:
         suffix, ids = model["end_of_word_suffix"], model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.names = {i: name for name, i in (ids | self.special).items()}
-        self.merges: dict[tuple[int, int], int] = {}
+        split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.words = regex.compile(split)
+        self.latin_words = _LATIN_WORDS if split == LATIN_SPLIT else self.words
+        self.merges: dict[int, int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             pair = ids[left], ids[right]
-            self.merges[pair] = rank
+            self.merges[pair[0] << PAIR | pair[1]] = rank
             self.parts.setdefault(ids[left + right], (*pair, rank))
         self.edges: tuple[dict, dict] = {}, {}
         self.automaton = ahocorasick.Automaton()
         for name, i in ids.items():
-            if i not in self.parts or self._first_across(*self.parts[i][:2]) == self.parts[i][:2]:
+            if i not in self.parts or self._first_across(*self.parts[i][:2]) == self.parts[i][2]:
                 symbols = name.removesuffix(suffix) + WORD_END if name.endswith(suffix) else name
                 self.automaton.add_word(symbols, (i, len(symbols)))
         self.automaton.make_automaton()
         self.byte_symbols = _byte_symbols()
         self.known_words: dict[str, bytes] = {}
-        self.known_pairs: dict[tuple[int, int], bool] = {}
+        self.older_words: dict[str, bytes] = {}
+        self.known_pairs: dict[int, bool] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens that lie at one edge of ``token`` while it is being merged,
         from the single symbol up, each with the rank of the merge that ends it."""
         known = self.edges[side].get(token)
         if known is None:
-            known, at = [(token, float("inf"))], token
+            known, at = [(token, NEVER)], token
             while at in self.parts:
                 ended, at = self.parts[at][2], self.parts[at][side]
                 known.append((at, ended))
             self.edges[side][token] = known = known[::-1]
         return known
 
-    def _first_across(self, left: int, right: int) -> tuple[int, int] | None:
-        """The first pair that merges across the border of two neighbours, if any does.
+    def _first_across(self, left: int, right: int) -> int | None:
+        """The rank of the first merge across the border of two neighbours, if there is any.
 
         Merges run by rank, and from the left within a rank."""
-        a, b = self._edge(left, 1), self._edge(right, 0)
-        i = j = 0
+        merges = self.merges.get
+        left_edge, right_edge = iter(self._edge(left, 1)), iter(self._edge(right, 0))
+        (x, x_ends), (y, y_ends) = next(left_edge), next(right_edge)
         while True:
-            (x, x_ends), (y, y_ends) = a[i], b[j]
-            rank = self.merges.get((x, y))
+            rank = merges(x << PAIR | y)
             if rank is not None and rank < x_ends and rank <= y_ends:
-                return x, y
-            if i == len(a) - 1 and j == len(b) - 1:
-                return None
+                return rank
             if x_ends <= y_ends:
-                i += 1
+                if x_ends == NEVER:
+                    return None
+                x, x_ends = next(left_edge)
             else:
-                j += 1
+                y, y_ends = next(right_edge)
 
     def fits(self, left: int, right: int) -> bool:
-        """Whether two tokens stay apart when they are neighbours."""
+        """Whether two tokens, the left one moved up, stay apart when they are neighbours."""
         if len(self.known_pairs) >= REMEMBERED:
             self.known_pairs.clear()
-        fits = self.known_pairs[left, right] = self._first_across(left, right) is None
+        fits = self.known_pairs[left | right] = left == START or self._first_across(left >> PAIR, right) is None
         return fits
 
     def encode_symbols(self, symbols: str) -> list[int]:
         """The ids of one word, given as byte symbols without the word end."""
+        # last[i] is the last token of the prefix that ends at symbol i, moved up to
+        # serve as the left half of a pair.  The empty prefix stands at index -1.
         size = len(symbols) + 1
-        last, begins = [-1] * (size + 1), [0] * (size + 1)
+        last, lengths = [None] * size + [START], [0] * size
         known = self.known_pairs.get
         for end, (token, length) in self.automaton.iter(symbols + WORD_END):
-            end += 1
-            if last[end] >= 0:
-                continue
-            start = end - length
-            if start:
-                before = last[start]
-                if before < 0:
-                    continue
-                fits = known((before, token))
-                if not (self.fits(before, token) if fits is None else fits):
-                    continue
-            last[end], begins[end] = token, start
-        ids, at = [], size
-        while at:
-            ids.append(last[at])
-            at = begins[at]
+            if last[end] is None and (before := last[end - length]) is not None:
+                fits = known(before | token)
+                if fits or fits is None and self.fits(before, token):
+                    last[end], lengths[end] = token << PAIR, length
+        ids, at = [], size - 1
+        while at >= 0:
+            ids.append(last[at] >> PAIR)
+            at -= lengths[at]
         return ids[::-1]
 
     def _pack(self, word: str) -> bytes:
@@ -150,17 +163,18 @@ class Encoder:
             # Other scripts: the library's own Unicode tables decide case, composition and word borders.
             words = self.words.findall(self.library.normalizer.normalize_str(text))
         else:
-            words = self.words.findall(unicodedata.normalize("NFC", text).lower())
-        known = self.known_words
+            words = self.latin_words.findall(unicodedata.normalize("NFC", text).lower())
+        known, older = self.known_words, self.older_words
         packed = list(map(known.get, words))
         if None in packed:
             for i, word in enumerate(words):
                 if packed[i] is None:
-                    packed[i] = known.get(word) or self._pack(word)
+                    packed[i] = known.get(word) or older.get(word) or self._pack(word)
                     if len(word) <= 64:
                         known[word] = packed[i]
             if len(known) > REMEMBERED:
-                known.clear()
+                # Words that are still in use come back from the older half.
+                self.known_words, self.older_words = {}, known
         return packed
 
     def encode(self, text: str | None) -> bytes:
@@ -176,10 +190,6 @@ class Encoder:
             )
         )
 
-    def decode(self, packed: bytes | None) -> str:
-        """The tokens of packed ids with blanks between, as a vocabulary without decoder spells them."""
-        return " ".join(map(self.names.__getitem__, memoryview(packed or b"").cast("I")))
-
 
 def _byte_symbols() -> dict[int, str]:
     """The printable character that byte-level vocabularies write for each byte:
@@ -189,46 +199,61 @@ def _byte_symbols() -> dict[int, str]:
     return {b: chr(b if b in printable else next(others)) for b in range(256)}
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(text: str) -> Encoder:
     return Encoder(text)
 
 
-def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    kept = [i for i, n in enumerate(batch.schema.names) if n != name]
-    return pa.RecordBatch.from_arrays(
-        [*(batch.column(i) for i in kept), values], names=[*(batch.schema.names[i] for i in kept), name]
-    )
+@lru_cache(maxsize=1)
+def _names(text: str) -> list[str]:
+    """How each id is spelled."""
+    spec = json.loads(text)
+    names = {i: name for name, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [names.get(i, "") for i in range(max(names) + 1)]
 
 
-def _mapped(df: DataFrame, drop: str, name: str, kind: str, values) -> DataFrame:
+def _spell_all(packed: list[bytes | None], tokenizer: str) -> pa.Array:
+    """The tokens of each text with blanks between, as a vocabulary without decoder spells them."""
+    name = _names(tokenizer).__getitem__
+    return pa.array([" ".join(map(name, memoryview(p or b"").cast("I"))) for p in packed], pa.string())
+
+
+def _converted(df: DataFrame, old: str, new: dict[str, str], convert) -> DataFrame:
+    """Put the columns that ``convert(column old)`` returns in the place of ``old``."""
+    kept = [f for f in df.schema if f.name != old and f.name not in new]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = values(batch.column(batch.schema.get_field_index(drop)))
-            rest = pa.RecordBatch.from_arrays(
-                [c for c, n in zip(batch.columns, batch.schema.names) if n != drop],
-                names=[n for n in batch.schema.names if n != drop],
-            ) if batch.num_columns > 1 else None
-            yield _with_column(rest, name, made) if rest else pa.RecordBatch.from_arrays([made], names=[name])
+            for start in range(0, batch.num_rows, ROWS):  # few texts are unpacked at a time
+                part = batch.slice(start, ROWS)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[1:], *convert(part.column(0))], names=[*part.schema.names[1:], *new]
+                )
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name not in (drop, name)]
-    return df.mapInArrow(run, ", ".join([*fields, f"`{name}` {kind}"]))
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"{name} {kind}" for name, kind in new.items()]
+    return df.select(old, *[f"`{f.name}`" for f in kept]).mapInArrow(run, ", ".join(fields))
 
 
-def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
+def encode(documents: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """Replace the column ``text`` by ``token_ids``, the packed ids of the whole text.
 
     ``tokenizer`` is the text of a tokenizer file; it travels with the job, so
-    executors need no file.  NULL and blank texts have no tokens."""
-    return _mapped(
-        documents, "text", "token_ids", "binary",
-        lambda texts: pa.array(map(_encoder(tokenizer).encode, texts.to_pylist()), pa.binary()),
-    )
+    executors need no file.  NULL and blank texts have no tokens.  With
+    ``decoded``, a column of that name holds what decoding the ids gives."""
+
+    def convert(texts: pa.Array) -> list[pa.Array]:
+        # Looking an encoder up compares the whole tokenizer file, so it is done once for many texts.
+        encode_text = _encoder(tokenizer).encode
+        packed = [encode_text(t.as_py()) for t in texts]
+        spelled = [_spell_all(packed, tokenizer)] if decoded else []
+        return [pa.array(packed, pa.binary()), *spelled]
+
+    return _converted(documents, "text", {"token_ids": "binary"} | ({"decoded": "string"} if decoded else {}), convert)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Replace the column ``token_ids`` by ``text``, the decoded tokens."""
-    return _mapped(
-        encoded, "token_ids", "text", "string",
-        lambda ids: pa.array(map(_encoder(tokenizer).decode, ids.to_pylist()), pa.string()),
+    """Replace the column ``token_ids`` by ``decoded``, the spelled tokens."""
+    return _converted(
+        encoded, "token_ids", {"decoded": "string"},
+        lambda ids: [_spell_all(ids.to_pylist(), tokenizer)],
     )

@@ -147,16 +147,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every encoded text, and of what decoding gives back."""
-    tokenizer = bpe.tokenizer_file()
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode(documents, tokenizer).select(
+    return bpe.encode(documents, bpe.tokenizer_file(), decoded=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        "token_ids",
-    )
-    return bpe.decode(encoded, tokenizer).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

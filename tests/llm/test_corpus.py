@@ -152,7 +152,7 @@ def test_encoding_equals_the_tokenizers_library(spark):
     texts += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=60)) for _ in range(400)] + ["", None, "x" * 30_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     encoded = bpe.encode(docs, text)
-    decoded = dict(bpe.decode(encoded, text).collect())
+    decoded = {r.doc_id: r.decoded for r in bpe.decode(encoded, text).collect()}
     for row in encoded.collect():
         ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert list(memoryview(bytes(row.token_ids)).cast("I")) == ids
