@@ -42,7 +42,11 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: A number of seven digits or more in any usual spelling, and a word that could be the name part of an address.
-NUMBER = re.compile(r"(?<![A-Za-z0-9])[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])")
+# It starts where no digit comes before, separators included, so every run of digits is read once.
+NUMBER = re.compile(
+    r"(?<![A-Za-z0-9])(?<![0-9][\x20().-])(?<![0-9][\x20().-]{2})"
+    r"[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])"
+)
 HANDLE = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z]++[0-9._%+-][A-Za-z0-9._%+-]*+")
 DIGIT = re.compile("[0-9]")
 
