@@ -7,14 +7,13 @@ correlation and feature scoring work on).  ``feature_time="origination"``
 takes, from each table separately, the row known at the loan's start, so
 the frame has exactly one row per ledger row.
 
-The history join is an equi-join on the customer id; with adaptive
-execution on, a skewed customer's partition is split across tasks.
+The history join brings the ledger into a single join on the customer id, so
+adaptive execution can split a skewed customer's partition across tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanlake.operators.joins import KEY, as_of_features, history_join
 from loanlake.plans.reports import default_col

@@ -7,15 +7,11 @@ written with.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql.types import (
     DateType,
-    DecimalType,
     DoubleType,
     FloatType,
     IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -31,10 +27,9 @@ def _schema(spec: str) -> StructType:
         "FLOAT": FloatType(),
         "DATE": DateType(),
         "TIMESTAMP": TimestampType(),
-        "DECIMAL(18,2)": DecimalType(18, 2),
     }
     fields = []
-    for part in re.split(r",(?![^()]*\))", spec):
+    for part in spec.split(","):
         name, typ = part.strip().rsplit(" ", 1)
         fields.append(StructField(name.strip(), types[typ], True))
     return StructType(fields)
@@ -67,12 +62,6 @@ SILVER_LOANS_SCHEMA = _schema(
     "snapshot_date DATE, landed_at TIMESTAMP, mob INT, installments_missed INT, "
     "first_missed_date DATE, dpd INT"
 )
-SILVER_LOANS_EXACT_SCHEMA = _schema(
-    "loan_id STRING, Customer_ID STRING, loan_start_date DATE, tenure INT, installment_num INT, "
-    "loan_amt DECIMAL(18,2), due_amt DECIMAL(18,2), paid_amt DECIMAL(18,2), overdue_amt DECIMAL(18,2), "
-    "balance DECIMAL(18,2), snapshot_date DATE, landed_at TIMESTAMP, mob INT, installments_missed INT, "
-    "first_missed_date DATE, dpd INT"
-)
 SILVER_ATTRIBUTES_SCHEMA = _schema(
     "Customer_ID STRING, Name STRING, Age INT, Occupation STRING, snapshot_date DATE, "
     "landed_at TIMESTAMP, age_group STRING"
@@ -89,23 +78,7 @@ SILVER_FINANCIALS_SCHEMA = _schema(
 )
 
 # Gold layer.
-LABELS_SCHEMA = _schema("loan_id STRING, Customer_ID STRING, label INT, label_def STRING, snapshot_date DATE")
 LABEL_STORE_SCHEMA = _schema(
     "loan_id STRING, Customer_ID STRING, label INT, label_def STRING, snapshot_date DATE, "
     "Annual_Income FLOAT, Num_Credit_Card INT, Credit_Utilization_Ratio FLOAT, debt_to_income_ratio FLOAT"
 )
-
-# Analysis frame: one row per ledger row and matched feature rows.
-ANALYSIS_FRAME_SCHEMA = _schema(
-    "default INT, Age INT, age_group STRING, Annual_Income FLOAT, Num_Credit_Card INT, "
-    "Credit_Utilization_Ratio FLOAT, debt_to_income_ratio FLOAT, mob INT"
-)
-
-# Write reports.
-ROW_COUNT_SCHEMA = StructType(
-    [
-        StructField("table_name", StringType(), False),
-        StructField("snapshot_date", DateType(), False),
-        StructField("row_count", LongType(), False),
-    ]
-)

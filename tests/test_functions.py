@@ -18,6 +18,7 @@ from loanlake.functions import (
     parse_int_text,
     replace_token,
     safe_ratio,
+    snapshot_key,
     threshold_flag,
     to_cents,
     trim_text,
@@ -92,3 +93,20 @@ def test_calendar_filter_and_months_back(spark):
     assert kept == [dt.date(2023, 1, 1)]
     back = df.select(months_back("d", F.lit(1))).collect()
     assert back[3][0] == dt.date(2024, 2, 29)
+
+
+def test_only_plain_decimals_are_numbers(spark):
+    texts = ["10d", "5f", "0x1p3", "NaN", "Infinity", "1e3", "", " 7.5 ", "-.5", None]
+    got = [r[0] for r in _one_col(spark, texts).select(parse_float_text("v")).collect()]
+    assert got == [None] * 7 + [7.5, -0.5, None]
+
+
+def test_months_back_ends_with_the_calendar(spark):
+    rows = spark.createDataFrame([(dt.date(2024, 3, 31), n) for n in (1, 24_266, 24_267, 2_000_000_000)], "d date, n int")
+    got = [r[0] for r in rows.select(months_back("d", "n")).collect()]
+    assert got == [dt.date(2024, 2, 29), dt.date(2, 1, 31), dt.date(1, 12, 31), None]
+
+
+def test_snapshot_key_formats_dates(spark):
+    row = spark.createDataFrame([(dt.date(2024, 3, 1),)], "d date").select(snapshot_key("d"), snapshot_key("d", "_")).first()
+    assert tuple(row) == ("2024-03-01", "2024_03_01")

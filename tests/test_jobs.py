@@ -148,3 +148,30 @@ def test_drift_is_zero_until_values_move(spark):
     drift = jobs.risk.feature_drift(spark.createDataFrame(values, "snapshot_date date, x double"), ["x"])
     found = {r.snapshot_date: r.stability_index for r in drift.collect()}
     assert found[early] == found[same] == pytest.approx(0, abs=1e-6) and found[moved] > 1
+
+
+def test_snapshots_with_other_columns_do_not_stack(spark):
+    frame = spark.range(1)
+    with pytest.raises(ValueError, match="no snapshots"):
+        jobs.stack_snapshots([])
+    with pytest.raises(ValueError, match="extra"):
+        jobs.stack_snapshots([frame, frame.withColumn("extra", frame.id)])
+
+
+def test_bulk_borrower_is_split_in_the_history_join(spark, feed_dir):
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2", "spark.sql.shuffle.partitions": "32",
+    }
+    before = {key: spark.conf.get(key, None) for key in low}
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        loans = jobs.loans_silver(spark, feed_dir).repartition(8)  # a skewed partition is split by the tasks it came from
+        frame = jobs.analysis.analysis_frame(loans, jobs.attributes_silver(spark, feed_dir), jobs.financials_silver(spark, feed_dir))
+        frame.collect()
+        assert "SortMergeJoin(skew=true)" in frame._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
