@@ -38,15 +38,17 @@ from loanlake.sources.store import fresh_dir
 
 WINDOW = 100
 
-#: Length of the strings that anchors are chosen from, and how many a window has.
-ANCHOR = 20
+#: Length of the strings that anchors are chosen from, and how many a window has.  Shorter ones
+#: recur by chance in different passages, which then have to be compared for nothing.
+ANCHOR = 32
 CHOICES = WINDOW - ANCHOR + 1
 
 #: Bytes of text hashed at a time, so that intermediate arrays stay in the processor's cache.
 CHUNK = 1 << 18
 
-#: From so many different pieces on, an anchor's windows are aggregated instead of ordered in one task.
-CROWDED = 10_000
+#: With more different pieces than this, an anchor's windows are aggregated instead of ordered in one
+#: task; ordering takes about 500 bytes of memory per piece.
+CROWDED = 1 << 17
 
 _rng = np.random.default_rng(20)
 BYTE_VALUES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -68,24 +70,13 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return _all_powers(int(base), 1 << max(count - 1, CHUNK).bit_length())[:count]
 
 
-def _join_hashes(left: np.ndarray, right: np.ndarray, right_size: int) -> np.ndarray:
-    """Hashes of strings made of a left part and the right part that follows it."""
-    return left * np.uint64(pow(int(BASE), right_size, 1 << 64)) + right
-
-
 def _anchor_choice(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all short strings, and for each window the place of its anchor, the leftmost smallest hash."""
-    hashes, size = {1: BYTE_VALUES[data]}, 1
-    while 2 * size <= ANCHOR:
-        part = hashes[size]
-        hashes[2 * size] = _join_hashes(part[:-size], part[size:], size)
+    made, size = BYTE_VALUES[data], 1
+    while size < ANCHOR:  # a power of two
+        # The hash of a string is that of its left half, moved up, plus that of its right half.
+        made = made[:-size] * np.uint64(pow(int(BASE), size, 1 << 64)) + made[size:]
         size *= 2
-    made, covered = hashes[size], size
-    while covered < ANCHOR:
-        size = max(s for s in hashes if s <= ANCHOR - covered)
-        count = len(data) - covered - size + 1
-        made = _join_hashes(made[:count], hashes[size][covered : covered + count], size)
-        covered += size
     made = (made ^ (made >> np.uint64(32))) * BASE
     made ^= made >> np.uint64(29)
     # The place in the low bits makes the leftmost of equal hashes the smallest.
@@ -99,13 +90,15 @@ def _anchor_choice(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return made, (smallest & low).astype(np.int64)
 
 
-def cut_pieces(texts: list[bytes], docs: np.ndarray) -> np.ndarray:
-    """All pieces of some whole texts: anchor, content hash, document, start, windows, and the anchor's place."""
+def cut_pieces(parts: list[tuple[int, int, bytes]]) -> np.ndarray:
+    """All pieces of some ``parts`` of texts (document, start, bytes).
+
+    Gives the anchor, a content hash, the document, start and number of windows,
+    and the anchor's place in the piece."""
+    docs, starts, texts = zip(*parts)
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < WINDOW:
         return np.empty(0, PIECE)
-    if len(data) >= 1 << 28:
-        raise ValueError("a single text may have up to 256 MiB")
     ends = np.cumsum([len(t) for t in texts])
     made, anchors = _anchor_choice(data)
     begins = np.arange(len(anchors))
@@ -117,12 +110,14 @@ def cut_pieces(texts: list[bytes], docs: np.ndarray) -> np.ndarray:
     windows = np.diff(first, append=len(anchors))
     kept = inside[first]
     first, windows = first[kept], windows[kept]
-    total = np.concatenate([[0], np.cumsum(BYTE_VALUES[data] * _powers(BASE, len(data)), dtype=np.uint64)]).astype(np.uint64)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * _powers(BASE, len(data)), out=total[1:])
     content = (total[first + windows + WINDOW - 1] - total[first]) * _powers(INVERSE, len(data))[first]
     pieces = np.empty(len(first), PIECE)
     own = owner[first]
     pieces["anchor"], pieces["content"] = made[anchors[first]], content
-    pieces["doc"], pieces["start"] = docs[own], first - np.concatenate([[0], ends])[own]
+    pieces["doc"] = np.array(docs, np.int64)[own]
+    pieces["start"] = first - np.concatenate([[0], ends])[own] + np.array(starts, np.int64)[own]
     pieces["windows"], pieces["at"] = windows, anchors[first] - first
     return pieces
 
@@ -175,13 +170,18 @@ def _file_pieces(texts: DataFrame, shelves: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, made, waiting, size = batch.column(0).to_numpy(zero_copy_only=False), [], [], 0
-            for i, text in enumerate(batch.column(1)):
-                waiting.append(text.as_py() or b"")
-                size += len(waiting[-1])
-                if size >= CHUNK or i == batch.num_rows - 1:
-                    made.append(cut_pieces(waiting, docs[i + 1 - len(waiting) : i + 1]))
-                    waiting, size = [], 0
+            docs, made, waiting, size = batch.column(0).to_pylist(), [], [], 0
+            for doc, text in zip(docs, batch.column(1)):
+                text = text.as_py() or b""
+                # Parts of a long text overlap so that each window lies in one of them.
+                for start in range(0, len(text) - WINDOW + 1, CHUNK):
+                    waiting.append((doc, start, text[start : start + CHUNK + WINDOW - 1]))
+                    size += len(waiting[-1][2])
+                    if size >= CHUNK:
+                        made.append(cut_pieces(waiting))
+                        waiting, size = [], 0
+            if waiting:
+                made.append(cut_pieces(waiting))
             if not made:
                 continue
             pieces, first = _first_of_equal(np.concatenate(made))
@@ -194,7 +194,7 @@ def _file_pieces(texts: DataFrame, shelves: int) -> DataFrame:
             numbers = shelf[edges].tolist()
             repeated = np.stack(_runs(again["doc"], again["start"], again["windows"]))
             blocks.append(repeated.tobytes())
-            numbers.append(int(docs[0] or 0) % shelves)
+            numbers.append(docs[0] % shelves)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(numbers, pa.int64()), pa.array([False] * (len(blocks) - 1) + [True]), pa.array(blocks, pa.binary())],
                 names=["shelf", "repeated", "packed"],
@@ -273,22 +273,22 @@ def _compare_pieces(pieces: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cut_out(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """The bytes of pieces that must be compared; of crowded ones, a digest for each window."""
+    """The bytes of pieces that must be compared; of crowded ones, each window's digest where a batch has it first."""
     wanted = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows", "anchor", "at", "crowded")).alias("pieces"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, earliest = [], {}
             for doc, text, pieces in zip(*(c.to_pylist() for c in batch.columns)):
                 for p in pieces:
                     start, windows = p["start"], p["windows"]
                     if p["crowded"]:
-                        rows += [
-                            (doc, i, 1, p["anchor"], p["at"], xxhash.xxh3_128_digest(text[i : i + WINDOW]), True)
-                            for i in range(start, start + windows)
-                        ]
+                        for i in range(start, start + windows):
+                            digest = xxhash.xxh3_128_digest(text[i : i + WINDOW])
+                            earliest[digest] = min(earliest.get(digest, (doc, i)), (doc, i))
                     else:
                         rows.append((doc, start, windows, p["anchor"], p["at"], text[start : start + windows + WINDOW - 1], False))
+            rows += [(*place, 1, None, None, digest, True) for digest, place in earliest.items()]
             names = ["doc_id", "start", "windows", "anchor", "at", "bytes", "crowded"]
             kinds = [pa.int64()] * 5 + [pa.binary(), pa.bool_()]
             columns = list(zip(*rows)) or [()] * 7

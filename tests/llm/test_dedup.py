@@ -162,7 +162,7 @@ def test_repeats_are_removed_to_the_byte(spark, crowded):
     quoted, edge = noise(260), noise(99)
     texts = [noise(rng.choice([40, 150, 400])) + quoted + noise(rng.choice([0, 1, 130])) for _ in range(30)]
     texts += [edge + "1", edge + "2", "a" * 700, "b" + "a" * 300, "ab" * 200, quoted[:99], quoted[1:101], "", None]
-    texts += [noise(70) + quoted[k : k + 120] + noise(70) for k in range(0, 140, 7)] + [noise(3000)] * 2 + ["\0" * 150] * 2
+    texts += [noise(70) + quoted[k : k + 120] + noise(70) for k in range(0, 140, 7)] + [noise(3000)] * 2 + [noise(300_000)] * 2 + ["\0" * 150] * 2
     rows = [(i, t, "en") for i, t in enumerate(texts)]
     expected = without_repeats({i: (t or "").encode() for i, t, _ in rows})
     docs = spark.createDataFrame([*rows, rows[2]], TEXTS)
