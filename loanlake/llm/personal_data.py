@@ -24,6 +24,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,18 +42,25 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-#: A number of seven digits or more in any usual spelling, and a word that could be the name part of an address.
-# It starts where no digit comes before, separators included, so every run of digits is read once.
-NUMBER = re.compile(
-    r"(?<![A-Za-z0-9])(?<![0-9][\x20().-])(?<![0-9][\x20().-]{2})"
-    r"[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])"
+#: A run of seven digits or more, parted as in any usual spelling, and a word that could be the name part of an address.
+# It starts where no digit comes before, separators included, so every run is read once.  Neighbouring numbers share one.
+RUN = re.compile(
+    r"(?<![0-9])(?<![0-9][\x20().-])(?<![0-9][\x20().-]{2})[0-9](?:[\x20().-]{0,2}[0-9]){6,}+"
 )
+#: The groups of digits in a run that stand free of letters.
+GROUP = re.compile("(?<![A-Za-z0-9])[0-9]++(?![A-Za-z])")
 HANDLE = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z]++[0-9._%+-][A-Za-z0-9._%+-]*+")
 DIGIT = re.compile("[0-9]")
 
 #: Numbers are similar if their last digits are the same.
 SHARED_DIGITS = 7
 
+#: No card number has more digits.
+LONGEST_NUMBER = 19
+
+#: The most digits a country code has; people leave it out.
+COUNTRY_CODE = 3
+
 #: How often a mention that no pattern takes is personal data all the same, before its document is considered.
 MISSED = 0.1
 
@@ -118,9 +126,65 @@ class Mention:
     shared: str | None
 
 
+def _without(text: str, taken: list[tuple[int, int]]) -> str:
+    """The text with line feeds in the places ``taken``, which are in order."""
+    parts, at = [], 0
+    for start, end in taken:
+        parts += text[at:start], "\n" * (end - max(at, start))
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
+def _repeats(ends: list[int], digits: str, known: set[str], endings: set[str]) -> Iterator[tuple[int, int]]:
+    """First and last group of every number in a run that ends like a known one, from the right.
+
+    ``digits`` are those of the whole run, and ``ends`` says where each group
+    ends in them.  A number begins where a known one does, with or without its
+    country code and leading zeros.  If only the endings agree, it has all
+    groups back to the number before, or the fewest if one number cannot have
+    so many."""
+    begins = [0, *ends]
+    similar = [i for i, end in enumerate(ends) if digits[max(0, end - SHARED_DIGITS) : end] in endings]
+    free = len(ends)
+    while similar:
+        last = similar.pop()
+        if last >= free:
+            continue
+        starts, first = [], last
+        while first >= 0 and ends[last] - begins[first] <= LONGEST_NUMBER:
+            if ends[last] - begins[first] >= SHARED_DIGITS:
+                starts.append(first)
+            first -= 1
+        if not starts:
+            continue
+        whole = [i for i in starts if not known.isdisjoint((part := digits[begins[i] : ends[last]], part.lstrip("0")))]
+        after = next((i + 1 for i in reversed(similar) if i < starts[0]), 0)
+        free = whole[-1] if whole else after if after in starts else starts[0]
+        yield free, last
+
+
+def _numbers(text: str, found: set[str]) -> Iterator[Mention]:
+    """Everything that looks like a long number; ``found`` has the digits of those that patterns found.
+
+    A run that repeats some of them, in full or by their last digits, is split
+    into these.  Any other run is one number, if it is not too long for that."""
+    endings = {number[-SHARED_DIGITS:] for number in found}
+    known = {number[cut:] for number in found for cut in range(COUNTRY_CODE + 1) if len(number) - cut >= SHARED_DIGITS}
+    for run in RUN.finditer(text):
+        groups = list(GROUP.finditer(text, run.start(), run.end() + 1))  # with the character that may be a letter
+        digits = "".join(g[0] for g in groups)
+        ends = list(accumulate(len(g[0]) for g in groups))
+        numbers = list(_repeats(ends, digits, known, endings)) if endings else []
+        if not numbers and len(digits) <= LONGEST_NUMBER and len(digits) == len(_digits(run[0])):
+            numbers = [(0, len(groups) - 1)]
+        for first, last in numbers:
+            number = "".join(g[0] for g in groups[first : last + 1])
+            yield Mention(groups[first].start(), groups[last].end(), None, f"{len(number)} digits", number[-SHARED_DIGITS:])
+
+
 def mentions(text: str, spans: list[Span]) -> list[Mention]:
     """All nodes of a document in order.  Mentions that overlap a span of a pattern are that span."""
-    nodes, names = [], set()
+    nodes, names, numbers = [], set(), set()
     for kind, start, end in spans:
         found = text[start:end]
         if kind == "email":
@@ -132,15 +196,13 @@ def mentions(text: str, spans: list[Span]) -> list[Mention]:
             shape, shared = f"{min(len(digits), 20)} digits", digits[-SHARED_DIGITS:]
             if kind == "ip":
                 shape, shared = "address", None
+            else:
+                numbers.add(digits)
             nodes.append(Mention(start, end, LABELS.index(kind), shape, shared))
     taken = sorted((n.start, n.end) for n in nodes)
     others = []
     if DIGIT.search(text):
-        for match in NUMBER.finditer(text):
-            digits = _digits(match[0])
-            if len(digits) > 19:  # longer than any card number
-                continue
-            others.append(Mention(*match.span(), None, f"{min(len(digits), 20)} digits", digits[-SHARED_DIGITS:]))
+        others += _numbers(_without(text, taken), numbers)
     if names:
         for match in HANDLE.finditer(text):
             name = match[0].rstrip(".")

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from loanlake.llm import bpe, language_id
 from loanlake.llm.chat_format import format_conversations, json_turns, read_back, read_turns, table_turns
 from loanlake.llm.mixing import mix, mixed_stream, source_targets
-from loanlake.llm.personal_data import find_spans, learn_potentials, pattern_spans
+from loanlake.llm.personal_data import find_spans, learn_potentials, mentions, pattern_spans
 from loanlake.llm.sharding import shard_records
 
 TURN = "conv_id long, turn long, role string, text string"
@@ -137,10 +137,38 @@ def test_repeated_mentions_are_found_in_other_spellings(spark):
     found, added = find_spans(text, potentials)
     assert found == plain_spans(text)
     assert [(kind, text[a:b]) for kind, a, b in added] == [("phone", "132 555 1352")]
+    # Other numbers beside a repeated one do not hide it.
+    given = "Call +1 132 555 1352 or\n+1 132 555 1353.\n"
+    for text in ("132 555 1352. 20 people", "132 555 1352 132 555 1353", "B5 132 555 1352"):
+        added = [(kind, (given + text)[a:b]) for kind, a, b in find_spans(given + text, potentials)[1]]
+        assert added == [("phone", number) for number in ("132 555 1352", "132 555 1353") if number in text]
     assert find_spans("order 9870157079875996 and 9870157079875996", potentials) == ([], [])
     assert find_spans(None, potentials) == ([], [])
 
 
+@pytest.mark.parametrize(
+    ("text", "numbers"),
+    [
+        # Made-up numbers; those that a document gives in full are in the test.
+        ("132 555 1352. 20 people", ["132 555 1352"]),
+        ("132 555 1352 132 555 1353", ["132 555 1352", "132 555 1353"]),
+        ("B5 132 555 1352", ["132 555 1352"]),
+        ("132 555 1352 5th floor", ["132 555 1352"]),
+        ("20 0132 555-1352", ["0132 555-1352"]),
+        ("0170 555 1352", ["0170 555 1352"]),
+        ("5551352 5551353", ["5551352", "5551353"]),
+        ("12 " * 40 + "132 555 1352" + " 12" * 40, ["132 555 1352"]),
+        ("4111.1111.1111.1111. 132 555 1353", ["4111.1111.1111.1111", "132 555 1353"]),
+        ("132 555 1354 20 30", ["132 555 1354 20 30"]),
+        ("x132 5551352y", []),
+        ("12 " * 40, []),
+    ],
+)
+def test_numbers_are_told_from_their_neighbours(text, numbers):
+    text = "+1 132 555 1352\n+1 132 555 1353\n4111 1111 1111 1111\n" + text
+    assert [text[m.start : m.end] for m in mentions(text, pattern_spans(text)) if m.label is None] == numbers
+
+
 # ---------------------------------------------------------------- byte-pair encoding
 
 
