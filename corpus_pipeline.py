@@ -27,9 +27,9 @@ from loanlake.llm.simhash_dedup import simhash_groups
 from loanlake.llm.tables import delete_folder, read_table, text_or_empty
 from loanlake.sources.store import fresh_dir
 
-#: A document goes if its most likely language is less probable than this.
+#: A document goes if its most likely language has less than this part of the way from an even chance to certainty.
 #: Short or noisy texts score low in their own language; only texts in none score lower.
-MIN_LANGUAGE_SCORE = 0.3
+MIN_CERTAINTY = 1 / 15
 
 
 def _only(documents: DataFrame, kept: DataFrame) -> DataFrame:
@@ -40,11 +40,15 @@ def _only(documents: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones teach."""
-    predicted = language_id.language_of("text", language_id.train(docs))
-    judged = docs.withColumn("predicted_language", predicted)
+    """Drop documents in no language that the labelled ones teach.
+
+    If they teach only one, there is none to compare it with, and every text with letters stays."""
+    model = language_id.train(docs)
+    even = 1 / max(1, len(model.languages))
+    least = even + (1 - even) * MIN_CERTAINTY
+    judged = docs.withColumn("predicted_language", language_id.language_of("text", model))
     known = F.col("predicted_language.lang_pred") != language_id.UNDETERMINED
-    return judged.where(known & (F.col("predicted_language.score") >= MIN_LANGUAGE_SCORE)).drop("predicted_language")
+    return judged.where(known & (F.col("predicted_language.score") >= least)).drop("predicted_language")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -251,6 +251,24 @@ def test_mixing_nothing(spark):
 # ---------------------------------------------------------------- pipeline
 
 
+@pytest.mark.parametrize("dialects", [1, 12])
+def test_language_stage_suits_few_and_many_languages(spark, dialects):
+    import corpus_pipeline
+
+    # Two groups of languages.  Those of a group have the same words, so each is as likely as the others.
+    rng = random.Random(12)
+    rows = []
+    for i in range(200 * dialects):
+        group = ("xx", "yy")[i % 2]
+        rows.append((i, " ".join(rng.choices(WORDS[group].split(), k=8)), f"{group}{i // 2 % dialects}"))
+    rows.append((-1, "lorka mobar venti", None))
+    if dialects == 1:  # a text whose n-grams share no hashed slot with those of the languages
+        rows.append((-2, "こんにちは世界", None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    stayed = corpus_pipeline.identify_language(spark, docs, "").where("doc_id < 0").collect()
+    assert {r.doc_id for r in stayed} == {-1}
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     import corpus_pipeline
 
