@@ -8,11 +8,11 @@ most and no stage repeats the work of another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.llm import bpe, language_id
-from loanlake.llm.exact_dedup import exact_copies
+from loanlake.llm.exact_dedup import exact_copies, normalised
 from loanlake.llm.mixing import mix, mixed_stream
 from loanlake.llm.queries import (
     MIX_PASSES,
@@ -32,18 +32,24 @@ from loanlake.sources.store import fresh_dir
 MIN_CERTAINTY = 1 / 15
 
 
-def _only(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``kept``; of rows that repeat id and text, one stays."""
-    same = Window.partitionBy("doc_id", F.xxhash64(text_or_empty("text"))).orderBy(F.lit(1))
-    found = documents.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
-    return found.withColumn("repeat_number", F.row_number().over(same)).where("repeat_number = 1").drop("repeat_number")
+def _only(documents: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
+    """The documents whose ``key`` is in ``kept``, its only column; of rows that repeat a key, one stays."""
+    same = Window.partitionBy("kept_key").orderBy(F.lit(1))
+    found = documents.withColumn("kept_key", key).join(kept.toDF("kept_key").distinct(), "kept_key", "left_semi")
+    numbered = found.withColumn("repeat_number", F.row_number().over(same))
+    return numbered.where("repeat_number = 1").drop("repeat_number", "kept_key")
+
+
+def _id_or_hash() -> Column:
+    """``doc_id``, or a hash of the text for a document without one, so that such documents differ in any order."""
+    return F.coalesce("doc_id", F.xxhash64(text_or_empty("text")))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled ones teach.
 
     If they teach only one, there is none to compare it with, and every text with letters stays."""
-    model = language_id.train(docs)
+    model = language_id.train(docs.withColumn("doc_id", _id_or_hash()))
     even = 1 / max(1, len(model.languages))
     least = even + (1 - even) * MIN_CERTAINTY
     judged = docs.withColumn("predicted_language", language_id.language_of("text", model))
@@ -52,18 +58,33 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep the one with the smallest ``doc_id``."""
-    return _only(docs, exact_copies(*split_at_median(docs)).where("kept"))
+    """Of documents with equal texts, keep the one with the smallest ``doc_id``; one without stays if none has any."""
+    kept = exact_copies(*split_at_median(docs)).where("kept")
+    # A struct that holds NULL equals another one, so documents without an id are found too.
+    digest = F.unhex(F.sha2(normalised("text"), 256))
+    return _only(docs, F.struct("doc_id", digest.alias("digest")), kept.select(F.struct("doc_id", "digest")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with similar fingerprints, keep the one with the smallest ``doc_id``."""
-    return _only(docs, simhash_groups(docs, SIMHASH_WORDS, SIMHASH_BITS).where("doc_id = component_id"))
+    """Of documents with similar fingerprints, keep the one with the smallest ``doc_id``; those without come last.
+
+    Documents are grouped under a hash of id and text, so a missing id, or one that stands for two texts, links nothing."""
+    key = F.xxhash64(F.struct("doc_id", text_or_empty("text").alias("text")))
+    keyed = docs.select(key.alias("key"), F.col("doc_id").alias("own_id"), "text")
+    groups = simhash_groups(keyed.select(F.col("key").alias("doc_id"), "text"), SIMHASH_WORDS, SIMHASH_BITS)
+    first = F.min(F.struct(F.col("own_id").isNull(), "own_id", "key"))
+    kept = (
+        groups.select(F.col("doc_id").alias("key"), "component_id")
+        .join(keyed.select("key", "own_id").distinct(), "key")
+        .groupBy("component_id")
+        .agg(first.alias("first"))
+    )
+    return _only(docs, key, kept.select("first.key"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the training mix, in training order; a document drawn twice comes twice."""
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("document"))
+    sized = docs.select(_id_or_hash().alias("doc_id"), "source", word_count("text").alias("size"), F.struct("*").alias("document"))
     return mixed_stream(mix(sized, MIX_WEIGHTS, MIX_SHARE, MIX_PASSES)).select("document.*")
 
 

@@ -269,6 +269,21 @@ def test_language_stage_suits_few_and_many_languages(spark, dialects):
     assert {r.doc_id for r in stayed} == {-1}
 
 
+def test_copies_are_dropped_by_text_whatever_the_ids(spark):
+    import corpus_pipeline
+
+    rng = random.Random(13)
+    a, b, c, d, e = (" ".join(rng.choices(WORDS["xx"].split() + WORDS["yy"].split(), k=200)) for _ in range(5))
+    # No id: c, and d twice with other white space.  The id 5 stands for a copy of a and for e.
+    rows = [(1, a), (5, a), (5, e), (2, b), (None, b), (None, c), (None, d), (None, d.replace(" ", "  "))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted([(1, a), (5, e), (2, b), (0, c), (0, d)])
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    near = corpus_pipeline.drop_near_copies(spark, docs, "")
+    for kept in (exact, near):
+        assert sorted((r.doc_id or 0, " ".join(r.text.split())) for r in kept.collect()) == expected
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     import corpus_pipeline
 
@@ -276,8 +291,10 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     text = {i: " ".join(rng.choices(WORDS["xx" if i % 2 else "yy"].split(), k=80)) for i in range(60)}
     rows = [(i, t, "xx" if i % 2 else "yy", f"s{i % 3}", len(t)) for i, t in text.items()]
     rows += [(100, text[3] + " ", "xx", "s0", 1), (101, "123 456", None, None, 7), (102, None, "xx", "s1", None)]
+    rows.append((None, " ".join(rng.choices(WORDS["xx"].split(), k=80)), "xx", "s1", 1))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {r.doc_id for r in encoded} <= set(text) and len({r.doc_id for r in encoded}) > 40
+    assert None in {r.doc_id for r in encoded}
+    assert {r.doc_id for r in encoded} <= {None, *text} and len({r.doc_id for r in encoded}) > 40
     assert all(r.n_tokens * 4 == len(r.token_ids) > 0 for r in encoded)
