@@ -9,8 +9,10 @@ from loanlake.llm import bpe, language_id
 from loanlake.llm.chat_format import format_conversations, read_back, table_turns
 from loanlake.llm.embedding_dedup import similar_vectors
 from loanlake.llm.exact_dedup import exact_copies
+from loanlake.llm.merkle import audit_records, record_digest
 from loanlake.llm.mixing import mix
 from loanlake.llm.personal_data import KINDS, learn_potentials, personal_data
+from loanlake.llm.quality import judge_quality
 from loanlake.llm.sharding import rendezvous_shard, shard_records
 from loanlake.llm.simhash_dedup import simhash_groups
 from loanlake.llm.substring_dedup import remove_repeats
@@ -160,3 +162,31 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and its group of near copies."""
     groups = simhash_groups(read_table(spark, folder, "documents"), SIMHASH_WORDS, SIMHASH_BITS)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What fixed rules and the n-gram model find in every document, and whether it is kept."""
+    judged = judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
+    )
+
+
+def manifest_audit(documents: DataFrame, received_text: str) -> DataFrame:
+    """List all documents in a manifest, one tree per language, and check the texts in ``received_text`` against it."""
+    fields = ("doc_id", "source", "lang", "n_chars")
+    records = documents.select(
+        F.col("doc_id").alias("key"),
+        F.col("lang").alias("group"),
+        record_digest(*fields, "text").alias("leaf"),
+        record_digest(*fields, received_text).alias("received"),
+    )
+    return audit_records(records).select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
