@@ -10,13 +10,15 @@ strings inside it.  Equal windows have equal anchors in the same place, so a
 document falls into pieces, runs of windows with one anchor, and only pieces
 with equal anchors have to be compared.
 
-* Pieces that are equal as a whole are settled by hashes: the first stays.
+* Pieces that are equal as a whole are settled by 128-bit BLAKE2b digests: the first stays.
 * Where an anchor has several different pieces, their Burrows-Wheeler order is
   built column by column: lined up at the anchor, every piece inserts one
   symbol per round, from the right, and the order and the common prefixes of
   neighbours are updated.  Neighbours that share a whole window are equal there.
 * Where one anchor has very many different pieces, as around a passage that a
   large part of all documents quotes, each window is aggregated by its digest.
+  A sample of the documents shows most such anchors beforehand, so their pieces
+  are never gathered.
 
 Between these steps only pieces travel, and only those whose anchor repeats.
 """
@@ -24,12 +26,11 @@ Between these steps only pieces travel, and only those whose anchor repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,24 +51,24 @@ CHUNK = 1 << 18
 #: task; ordering takes about 500 bytes of memory per piece.
 CROWDED = 1 << 17
 
+#: A crowded anchor has about so many different pieces in the sample that finds it.
+SAMPLED = 1 << 10
+
+#: Crowded anchors told to every task, at most; any others are noticed where their pieces meet.
+KNOWN_CROWDED = 1 << 20
+
 _rng = np.random.default_rng(20)
 BYTE_VALUES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-
-PIECE = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("windows", "<u4"), ("at", "<u4")])
-
 
-@lru_cache(maxsize=8)
-def _all_powers(base: int, count: int) -> np.ndarray:
-    powers = np.full(count, base, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+PIECE = np.dtype(
+    [("anchor", "<u8"), ("content", "<u8", 2), ("doc", "<i8"), ("start", "<u4"), ("windows", "<u4"), ("at", "<u4")]
+)
 
 
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    """Powers of ``base`` from 0 up; arrays are shared between texts of similar size."""
-    return _all_powers(int(base), 1 << max(count - 1, CHUNK).bit_length())[:count]
+def _digest(data: bytes) -> bytes:
+    """A digest that nobody can make two different texts share."""
+    return blake2b(data, digest_size=16).digest()
 
 
 def _anchor_choice(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,10 +94,11 @@ def _anchor_choice(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def cut_pieces(parts: list[tuple[int, int, bytes]]) -> np.ndarray:
     """All pieces of some ``parts`` of texts (document, start, bytes).
 
-    Gives the anchor, a content hash, the document, start and number of windows,
+    Gives the anchor, a content digest, the document, start and number of windows,
     and the anchor's place in the piece."""
     docs, starts, texts = zip(*parts)
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    joined = b"".join(texts)
+    data = np.frombuffer(joined, np.uint8)
     if len(data) < WINDOW:
         return np.empty(0, PIECE)
     ends = np.cumsum([len(t) for t in texts])
@@ -110,12 +112,10 @@ def cut_pieces(parts: list[tuple[int, int, bytes]]) -> np.ndarray:
     windows = np.diff(first, append=len(anchors))
     kept = inside[first]
     first, windows = first[kept], windows[kept]
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * _powers(BASE, len(data)), out=total[1:])
-    content = (total[first + windows + WINDOW - 1] - total[first]) * _powers(INVERSE, len(data))[first]
+    content = b"".join([_digest(joined[i:j]) for i, j in zip(first.tolist(), (first + windows + WINDOW - 1).tolist())])
     pieces = np.empty(len(first), PIECE)
     own = owner[first]
-    pieces["anchor"], pieces["content"] = made[anchors[first]], content
+    pieces["anchor"], pieces["content"] = made[anchors[first]], np.frombuffer(content, "<u8").reshape(-1, 2)
     pieces["doc"] = np.array(docs, np.int64)[own]
     pieces["start"] = first - np.concatenate([[0], ends])[own] + np.array(starts, np.int64)[own]
     pieces["windows"], pieces["at"] = windows, anchors[first] - first
@@ -125,15 +125,17 @@ def cut_pieces(parts: list[tuple[int, int, bytes]]) -> np.ndarray:
 def _first_of_equal(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pieces sorted by anchor, content and place, and a mask of the first of each content.
 
-    Rows that repeat a document are that document, so the same place counts once."""
-    order = np.lexsort((pieces["start"], pieces["doc"], pieces["content"], pieces["windows"], pieces["anchor"]))
+    Half a digest is enough to sort by: should two contents share it, some equal pieces are
+    compared later instead.  Rows that repeat a document are that document, so the same place
+    counts once."""
+    order = np.lexsort((pieces["start"], pieces["doc"], pieces["content"][:, 0], pieces["windows"], pieces["anchor"]))
     pieces = pieces[order]
     same = pieces[1:] == pieces[:-1]
     pieces = pieces[np.concatenate([[True], ~same])] if len(pieces) else pieces
     first = np.ones(len(pieces), bool)
     first[1:] = (
         (pieces["anchor"][1:] != pieces["anchor"][:-1])
-        | (pieces["content"][1:] != pieces["content"][:-1])
+        | (pieces["content"][1:] != pieces["content"][:-1]).any(axis=1)
         | (pieces["windows"][1:] != pieces["windows"][:-1])
         | (pieces["at"][1:] != pieces["at"][:-1])
     )
@@ -161,53 +163,80 @@ def _found(docs, starts, windows, anchor=None, at=None, crowded=False) -> pd.Dat
     return frame
 
 
-def _file_pieces(texts: DataFrame, shelves: int) -> DataFrame:
+def _pieces_of(batch: pa.RecordBatch) -> np.ndarray:
+    """All pieces of the texts in a batch of (document, text)."""
+    made, waiting, size = [np.empty(0, PIECE)], [], 0
+    for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        text = text.as_py() or b""
+        # Parts of a long text overlap so that each window lies in one of them.
+        for start in range(0, len(text) - WINDOW + 1, CHUNK):
+            waiting.append((doc, start, text[start : start + CHUNK + WINDOW - 1]))
+            size += len(waiting[-1][2])
+            if size >= CHUNK:
+                made.append(cut_pieces(waiting))
+                waiting, size = [], 0
+    if waiting:
+        made.append(cut_pieces(waiting))
+    return np.concatenate(made)
+
+
+def crowded_anchors(texts: DataFrame, crowded: int) -> np.ndarray:
+    """Anchors with about ``crowded`` different pieces or more, judged by a sample of the documents.
+
+    The sample only decides which of two exact ways the pieces of an anchor take."""
+    share = min(1.0, SAMPLED / crowded)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = _pieces_of(batch)
+            columns = pieces["anchor"].view(np.int64), np.ascontiguousarray(pieces["content"][:, 0]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "content"])
+
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("anchors")), 11) < F.lit(int(share * 2**53))
+    different = texts.where(drawn).mapInArrow(run, "anchor long, content long").distinct()
+    counted = different.groupBy("anchor").count().where(F.col("count") > share * crowded)
+    found = counted.orderBy(F.desc("count")).limit(KNOWN_CROWDED).select("anchor").toPandas()
+    return np.sort(found["anchor"].to_numpy(np.int64).view(np.uint64))
+
+
+def _file_pieces(texts: DataFrame, shelves: int, crowded: np.ndarray) -> DataFrame:
     """Pieces packed by ``shelf``, a hash of their anchors.
 
     Of equal pieces in a batch only the first is filed; the others are packed
     as ``repeated`` at once, so a passage that many documents quote arrives
-    once per batch."""
+    once per batch.  Pieces of ``crowded`` anchors need not meet and stay with
+    their batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, made, waiting, size = batch.column(0).to_pylist(), [], [], 0
-            for doc, text in zip(docs, batch.column(1)):
-                text = text.as_py() or b""
-                # Parts of a long text overlap so that each window lies in one of them.
-                for start in range(0, len(text) - WINDOW + 1, CHUNK):
-                    waiting.append((doc, start, text[start : start + CHUNK + WINDOW - 1]))
-                    size += len(waiting[-1][2])
-                    if size >= CHUNK:
-                        made.append(cut_pieces(waiting))
-                        waiting, size = [], 0
-            if waiting:
-                made.append(cut_pieces(waiting))
-            if not made:
+            pieces, first = _first_of_equal(_pieces_of(batch))
+            if not len(pieces):
                 continue
-            pieces, first = _first_of_equal(np.concatenate(made))
             again, pieces = pieces[~first], pieces[first]
+            apart = np.isin(pieces["anchor"], crowded)
+            alone, pieces = pieces[apart], pieces[~apart]
             shelf = (pieces["anchor"] % np.uint64(shelves)).astype(np.int64)
             order = np.argsort(shelf, kind="stable")
             pieces, shelf = pieces[order], shelf[order]
             edges = np.flatnonzero(np.diff(shelf, prepend=-1))
             blocks = [p.tobytes() for p in np.split(pieces, edges[1:])] if len(pieces) else []
-            numbers = shelf[edges].tolist()
             repeated = np.stack(_runs(again["doc"], again["start"], again["windows"]))
-            blocks.append(repeated.tobytes())
-            numbers.append(docs[0] % shelves)
+            kinds = ["filed"] * len(blocks) + ["repeated", "crowded"]
+            numbers = shelf[edges].tolist() + [batch.column(0)[0].as_py() % shelves] * 2
+            blocks += [repeated.tobytes(), alone.tobytes()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(numbers, pa.int64()), pa.array([False] * (len(blocks) - 1) + [True]), pa.array(blocks, pa.binary())],
-                names=["shelf", "repeated", "packed"],
+                [pa.array(numbers, pa.int64()), pa.array(kinds), pa.array(blocks, pa.binary())], names=["shelf", "kind", "packed"]
             )
 
-    return texts.mapInArrow(run, "shelf long, repeated boolean, packed binary")
+    return texts.mapInArrow(run, "shelf long, kind string, packed binary")
 
 
 def _sort_shelf(blocks: pd.DataFrame, crowded: int) -> pd.DataFrame:
     """What a shelf's pieces tell without their texts: repeats of equal pieces, and pieces to compare."""
-    repeated = [np.frombuffer(b, np.int64).reshape(3, -1) for b in blocks["packed"][blocks["repeated"]]]
-    packed = b"".join(blocks["packed"][~blocks["repeated"]])
-    pieces, first = _first_of_equal(np.frombuffer(packed, PIECE))
+    packed = {kind: own.tolist() for kind, own in blocks.groupby("kind")["packed"]}
+    repeated = [np.frombuffer(b, np.int64).reshape(3, -1) for b in packed["repeated"]] if "repeated" in packed else []
+    alone = np.frombuffer(b"".join(packed.get("crowded", [])), PIECE)
+    pieces, first = _first_of_equal(np.frombuffer(b"".join(packed.get("filed", [])), PIECE))
     again = pieces[~first]
     repeated.append(np.stack(_runs(again["doc"], again["start"], again["windows"])))
     pieces = pieces[first]
@@ -218,6 +247,7 @@ def _sort_shelf(blocks: pd.DataFrame, crowded: int) -> pd.DataFrame:
         [
             _found(*np.concatenate(repeated, axis=1)),
             _found(compare["doc"], compare["start"], compare["windows"], compare["anchor"], compare["at"], many),
+            _found(alone["doc"], alone["start"], alone["windows"], alone["anchor"], alone["at"], True),
         ]
     )
 
@@ -284,7 +314,7 @@ def _cut_out(texts: DataFrame, found: DataFrame) -> DataFrame:
                     start, windows = p["start"], p["windows"]
                     if p["crowded"]:
                         for i in range(start, start + windows):
-                            digest = xxhash.xxh3_128_digest(text[i : i + WINDOW])
+                            digest = _digest(text[i : i + WINDOW])
                             earliest[digest] = min(earliest.get(digest, (doc, i)), (doc, i))
                     else:
                         rows.append((doc, start, windows, p["anchor"], p["at"], text[start : start + windows + WINDOW - 1], False))
@@ -307,7 +337,9 @@ def repeated_windows(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     shelves = max(64, documents.count() // 1000)
     stored = fresh_dir(documents.sparkSession, "repeated-pieces")
     found = settle(
-        _file_pieces(texts, shelves).groupBy("shelf").applyInPandas(lambda blocks: _sort_shelf(blocks, crowded), FOUND)
+        _file_pieces(texts, shelves, crowded_anchors(texts, crowded))
+        .groupBy("shelf")
+        .applyInPandas(lambda blocks: _sort_shelf(blocks, crowded), FOUND)
     )
     _cut_out(texts, found.where("anchor is not null")).write.parquet(stored)
     pieces = documents.sparkSession.read.parquet(stored)

@@ -171,5 +171,15 @@ def test_repeats_are_removed_to_the_byte(spark, crowded):
     assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in found} == expected
 
 
+def test_texts_without_a_common_window_stay_whole(spark):
+    # Made-up letters: under a polynomial hash with known coefficients, both texts have the same 64 bits.
+    texts = [
+        "pbskqoolsxraixkbfuouxwjcidqhvfgvasmpavnchlflsvpaajfdhdbscogfxubllogshvfkzmulkrcpsklczblxwxvuxyjraaaa",
+        "uzxbjknciijgdinwqsxvpzdailwvwnslasmpavnchlflsvpaajfdhdbscogfxubltikbfipvkknwaaiiiepimeisanxmnewnaaaa",
+    ]
+    found = remove_repeats(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], TEXTS)).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == dict(enumerate(texts))
+
+
 def test_repeats_of_nothing(spark):
     assert remove_repeats(spark.createDataFrame([], TEXTS)).count() == 0
