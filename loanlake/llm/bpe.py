@@ -239,7 +239,8 @@ def encode(documents: DataFrame, tokenizer: str, decoded: bool = False) -> DataF
 
     ``tokenizer`` is the text of a tokenizer file; it travels with the job, so
     executors need no file.  NULL and blank texts have no tokens.  With
-    ``decoded``, a column of that name holds what decoding the ids gives."""
+    ``decoded``, a column of that name holds what decoding the ids gives.  Given
+    columns with the names of new ones are replaced; all others stay."""
 
     def convert(texts: pa.Array) -> list[pa.Array]:
         # Looking an encoder up compares the whole tokenizer file, so it is done once for many texts.

@@ -23,11 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm.components import connected_components, join_labels
-from loanlake.llm.tables import settle
+from loanlake.llm.tables import join_groups, settle
 
 #: Vectors per pivot, and at most about so many on each side of a block.
 CELL_SIZE = 1 << 13
 
+#: Pivots at most: each vector is compared with all of them, and every task holds them.  Beyond that,
+#: cells grow, and are joined in more blocks.
+MAX_PIVOTS = 1 << 12
+
 #: Far beyond the rounding error of a single-precision cosine; closer calls are computed in double precision.
 CLOSE_CALL = 1e-4
 
@@ -44,7 +48,8 @@ def _cells(units: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.ndar
     """Each vector's own cell, and a mask of all cells in which it may have neighbours."""
     squares = 2 - 2 * units @ pivots.T
     home = squares.argmin(axis=1)
-    between = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))[home]
+    homes, home_of = np.unique(home, return_inverse=True)
+    between = np.sqrt(np.maximum(2 - 2 * pivots[homes] @ pivots.T, 0))[home_of]
     # The distance from the border between two pivots is the difference of
     # squares over twice the distance between them; rounding is on the safe side.
     beyond = squares - squares[np.arange(len(units)), home][:, None]
@@ -96,11 +101,11 @@ def _join_block(block: pd.DataFrame, cosine: float) -> pd.DataFrame:
 
 
 def _sample_pivots(distinct: DataFrame, cell_size: int) -> dict[int, np.ndarray]:
-    """Random vectors as pivots, by dimension: one for every ``cell_size`` vectors, one at least."""
+    """Random vectors as pivots, by dimension: one for every ``cell_size`` vectors, from 1 to ``MAX_PIVOTS``."""
     sizes = {d: n for d, n in distinct.groupBy(F.size("vector")).count().collect()}
     pivots = {}
     for size, count in sizes.items():
-        wanted = -(-count // cell_size)
+        wanted = min(-(-count // cell_size), MAX_PIVOTS)
         rows = distinct.where(F.size("vector") == size).orderBy(F.xxhash64("node")).select("vector").limit(wanted).collect()
         pivots[size] = np.unique(_unit(np.array([r[0] for r in rows], np.float64)), axis=0)
     return pivots
@@ -154,15 +159,16 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, cell_size: int = CE
     )
     links = joined.groupBy("node").agg(F.sum("links").alias("links"))
     found = connected_components(joined.select(F.col("node").alias("a"), F.col("connects").alias("b")))
-    classes = (
+    classes = settle(
         distinct.join(links, "node", "left")
         .join(found, "node", "left")
         .select(
             "vector",
+            "copies",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "node").alias("component_id"),
         )
     )
-    linked = rows.where(usable).join(classes, "vector").select("vec_id", "n_links", "component_id")
+    linked = join_groups(rows.where(usable), classes, "vector", "copies").select("vec_id", "n_links", "component_id")
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

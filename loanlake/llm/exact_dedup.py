@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.tables import SPACE, settle, text_or_empty
+from loanlake.llm.tables import SPACE, join_groups, settle, text_or_empty
 
 INDEX_SCHEMA = "shard int, levels array<binary>, digests binary, keep_ids binary, copies binary"
 GROUP_SCHEMA = "digest binary, keep_id long, copies long"
@@ -27,6 +27,9 @@ GROUP_SCHEMA = "digest binary, keep_id long, copies long"
 #: Stands for a missing document id inside the index, where ids are plain integers.
 NO_ID = 2**63 - 1
 
+#: Distinct texts that an index shard may hold, about 50 MB, and the fewest shards.
+SHARD_SIZE, MIN_SHARDS = 1 << 20, 256
+
 #: Bits of a level per key that is left; more bits settle more keys per level.
 BITS_PER_KEY = 2
 
@@ -151,25 +154,25 @@ def look_up(groups: DataFrame, index: DataFrame, shards: int) -> DataFrame:
     return keyed.groupBy("shard").cogroup(index.groupBy("shard")).applyInPandas(_look_up, GROUP_SCHEMA)
 
 
-def exact_copies(history: DataFrame, arrivals: DataFrame, shards: int = 256) -> DataFrame:
+def exact_copies(history: DataFrame, arrivals: DataFrame, shards: int | None = None) -> DataFrame:
     """Group the texts of ``history`` and ``arrivals``: one row per document of both.
 
     Returns ``doc_id``, ``digest``, ``keep_id`` (the smallest ``doc_id`` with
     an equal text), ``copies`` and ``kept``.  NULL counts as the empty text.
     Rows that repeat a ``doc_id`` with the same text are all marked alike; a
-    row without ``doc_id`` is kept only if no equal text has one.
+    row without ``doc_id`` is kept only if no equal text has one.  The index
+    has as many ``shards`` as the history needs, unless a number is given.
     """
     old, new = settle(text_digests(history)), settle(text_digests(arrivals))
     known = settle(group_digests(old))
+    shards = shards or max(MIN_SHARDS, known.count() // SHARD_SIZE)
     resolved = look_up(group_digests(new), build_index(known, shards), shards)
     smallest = F.min("keep_id")
-    groups = (
+    groups = settle(
         known.union(resolved)
         .groupBy("digest")
         .agg(F.when(smallest != NO_ID, smallest).alias("keep_id"), F.max("copies").alias("copies"))
     )
-    return (
-        old.union(new)
-        .join(groups, "digest")
-        .select("doc_id", "digest", "keep_id", "copies", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
+    return join_groups(old.union(new), groups, "digest", "copies").select(
+        "doc_id", "digest", "keep_id", "copies", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     )

@@ -132,7 +132,7 @@ def _sample(labelled: DataFrame, per_language: int) -> list[tuple[str, np.ndarra
             )
 
     rows = (
-        labelled.withColumn("place", F.xxhash64("doc_id", F.lit("language sample")))
+        labelled.withColumn("place", F.xxhash64("doc_id", "text", F.lit("language sample")))
         .where(drawn < share[F.col("lang")])
         .select("place", "lang", "text")
         .mapInArrow(run, "place long, lang string, slots binary, counts binary")

@@ -66,30 +66,30 @@ def mix(
     """Decide how often the mix takes each document, and when.
 
     ``documents`` has ``doc_id``, ``source``, ``size`` (tokens, not NULL) and
-    any payload columns.  Returns its columns plus ``source_size``,
-    ``target``, and ``times``: the virtual finish time of each copy taken, an
-    empty array for a document left out.  A copy that straddles the cut is
+    any other columns.  Returns each row as a struct ``record``, with
+    ``source_size``, ``target``, and ``times``: the virtual finish time of each
+    copy taken, an empty array for a document left out.  A copy that straddles the cut is
     taken if at least half of it fits, so a source misses its target by half
     a document at most.  The order depends on ``doc_id`` and ``seed`` only.
     Documents without tokens are never taken.
     """
     targets = source_targets(documents.select("source", "size"), weights, share, passes)
-    shuffled = documents.withColumn("mix_order", F.xxhash64("doc_id", F.lit(seed)))
-    served = running_total(shuffled, "source", "mix_order", "size", "mix_served", ("doc_id", "size"), targets)
+    shuffled = documents.select(
+        "doc_id", "source", "size", F.xxhash64("doc_id", F.lit(seed)).alias("order"), F.struct("*").alias("record")
+    )
+    served = running_total(shuffled, "source", "order", "size", "served", ("doc_id", "size"), targets)
     copies = F.transform(
         F.sequence(F.lit(0), F.lit(passes - 1)),
-        lambda done: (F.col("mix_served") + done * F.col("source_size")) / F.col("weight"),
+        lambda done: (F.col("served") + done * F.col("source_size")) / F.col("weight"),
     )
     half = F.col("size") / F.col("weight") / 2
-    return (
-        served.withColumn("times", F.filter(copies, lambda t: (F.col("size") > 0) & (t - half <= F.col("cut"))))
-        .drop("mix_order", "mix_served", "weight", "cut")
-    )
+    times = F.filter(copies, lambda t: (F.col("size") > 0) & (t - half <= F.col("cut")))
+    return served.select("record", "source_size", "target", times.alias("times"))
 
 
 def mixed_stream(mixed: DataFrame) -> DataFrame:
     """The documents that ``mix`` takes, once per copy, sorted by finish time.
 
-    Returns the columns given to ``mix`` without the mixing columns."""
-    copies = mixed.withColumn("time", F.explode("times"))
-    return copies.orderBy("time", "doc_id").drop("time", "times", "source_size", "target", "size")
+    Returns the columns that were given to ``mix``."""
+    copies = mixed.select("record", F.explode("times").alias("time"))
+    return copies.orderBy("time", "record.doc_id").select("record.*")

@@ -74,9 +74,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, repeats counted."""
     documents = read_table(spark, folder, "documents")
     sized = settle(documents.select("doc_id", "source", word_count("text").alias("size")))
-    return mix(sized, MIX_WEIGHTS, MIX_SHARE, MIX_PASSES).select(
-        "doc_id", "size", "source_size", "target", (F.size("times") * F.col("size")).cast("long").alias("taken")
-    )
+    taken = (F.size("times") * F.col("record.size")).cast("long").alias("taken")
+    return mix(sized, MIX_WEIGHTS, MIX_SHARE, MIX_PASSES).select("record.doc_id", "record.size", "source_size", "target", taken)
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

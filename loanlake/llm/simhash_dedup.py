@@ -28,15 +28,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm.components import connected_components, join_labels
-from loanlake.llm.tables import settle
+from loanlake.llm.tables import join_groups, settle
 
 HASH_SEED = 42
 
-#: Distinct fingerprints that a shard should own.
-SHARD_SIZE = 1 << 13
+#: Distinct fingerprints that a shard should own.  Every level of the tree repeats those near a border,
+#: so shards are as large as a task can well search: some 25 MB.
+SHARD_SIZE = 1 << 20
+
+#: Levels of the tree over small tables, so that a cluster has shards to share out.
+MIN_DEPTH = 4
 
 #: Fingerprints drawn per shard to place vantage points; they decide only how evenly shards fill.
-DRAWN_PER_SHARD = 32
+DRAWN_PER_SHARD = 64
 
 #: Fingerprints compared directly with all that remain in reach.
 BLOCK = 256
@@ -163,7 +167,7 @@ def near_links(points: DataFrame, distance: int) -> DataFrame:
     ``fingerprint`` must be distinct.  The links connect the same nodes as all
     close pairs do, with at most one link per node and shard."""
     count = points.count()
-    depth = max(4, int(np.ceil(np.log2(max(1, count) / SHARD_SIZE))))
+    depth = max(MIN_DEPTH, int(np.ceil(np.log2(max(1, count) / SHARD_SIZE))))
     wanted = DRAWN_PER_SHARD << depth
     drawn = points.select("fingerprint").sample(min(1.0, 1.2 * wanted / max(1, count)), seed=1).limit(2 * wanted)
     sample = np.array([r[0] for r in drawn.collect()], np.int64).view(np.uint64)
@@ -188,7 +192,8 @@ def simhash_groups(documents: DataFrame, width: int = 3, distance: int = 3) -> D
     fingerprint zero and link like any other.  Rows without ``doc_id`` keep
     their fingerprint, and join the component of an equal one if there is any."""
     marked = settle(fingerprints(documents, width))
-    same = settle(marked.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    found = connected_components(near_links(same, distance))
-    classes = same.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    same = settle(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies")))
+    found = connected_components(near_links(same.where("node is not null"), distance))
+    component = F.coalesce("component", "node").alias("component_id")
+    classes = settle(same.join(found, "node", "left").select("fingerprint", "copies", component))
+    return join_groups(marked, classes, "fingerprint", "copies").select("doc_id", "fingerprint", "component_id")

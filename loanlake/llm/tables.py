@@ -32,6 +32,35 @@ def delete_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def complete_folder(spark: SparkSession, parent: str) -> str | None:
+    """A folder in ``parent`` that a job has written to its end, if there is one."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+#: A group with more rows than this is joined without gathering its rows, as is any that has a ten-thousandth of all.
+HOT_ROWS, HOT_SHARE = 10_000, 10_000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Add to each row what ``groups`` knows of its ``key``; every key has one group.
+
+    ``size`` is the column of ``groups`` with the number of rows in a group.
+    The rows of large groups stay where they are: at most ``HOT_SHARE`` groups
+    can have that share of all rows, so those are few enough to broadcast.  All
+    others are joined by a shuffle.  ``rows`` and ``groups`` are read twice,
+    so they should be stored.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) > max(HOT_ROWS, total // HOT_SHARE)
+    hot = groups.where(large)
+    if hot.isEmpty():
+        return rows.join(groups, key)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(groups.where(~large), key))
+
+
 def running_total(
     df: DataFrame, group: str, order: str, value: str, out: str, ties: tuple[str, ...] = (),
     about: DataFrame | None = None, slices_log2: int = 10,

@@ -236,7 +236,11 @@ def test_sources_meet_their_targets(spark, share):
     expected = dict(zip(names, reshared(sizes, [5, 2, 1, 5, 2], share, 2)))
     targets = {r.source: r.target for r in source_targets(docs, (5, 2, 1), share, 2).collect()}
     assert targets == pytest.approx(expected)
-    mixed = mix(docs, (5, 2, 1), share)
+    # Columns with the names of the operator's own stay as they are.
+    clashing = docs.withColumns({name: F.lit("own") for name in ("weight", "target", "times", "record", "served", "cut")})
+    stream = mixed_stream(mix(clashing, (5, 2, 1), share))
+    assert stream.columns == clashing.columns and stream.where("weight <> 'own' or times <> 'own'").isEmpty()
+    mixed = mix(docs, (5, 2, 1), share).select("record.*", "times", "record")
     taken = {r.source: r.taken for r in mixed.groupBy("source").agg(F.sum(F.size("times") * F.col("size")).alias("taken")).collect()}
     assert all(abs(taken[name] - expected[name]) <= 50 for name in names)
     assert mixed.where(F.size("times") > 2).count() == 0
@@ -284,7 +288,26 @@ def test_copies_are_dropped_by_text_whatever_the_ids(spark):
         assert sorted((r.doc_id or 0, " ".join(r.text.split())) for r in kept.collect()) == expected
 
 
-def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
+def stopped_and_continued(spark, monkeypatch, folder: str, work: str) -> list:
+    """The result of a run that fails in its third stage and of one that goes on from there."""
+    import corpus_pipeline
+
+    stages, called = corpus_pipeline.STAGES, []
+
+    def fails(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], ("near copies", fails), *stages[3:]])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, folder, work)
+    noted = [(name, lambda *args, name=name, stage=stage: called.append(name) or stage(*args)) for name, stage in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", noted)
+    rows = corpus_pipeline.run(spark, folder, work).collect()
+    assert called == [name for name, _ in stages[2:]]
+    return rows
+
+
+def test_pipeline_keeps_clean_documents_once(spark, tmp_path, monkeypatch):
     import corpus_pipeline
 
     rng = random.Random(11)
@@ -295,6 +318,8 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    again = stopped_and_continued(spark, monkeypatch, str(tmp_path), str(tmp_path / "work"))
+    assert sorted(map(repr, again)) == sorted(map(repr, encoded))
     assert None in {r.doc_id for r in encoded}
     assert {r.doc_id for r in encoded} <= {None, *text} and len({r.doc_id for r in encoded}) > 40
     assert all(r.n_tokens * 4 == len(r.token_ids) > 0 for r in encoded)
