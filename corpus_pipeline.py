@@ -2,12 +2,14 @@
 
 Every stage takes what its predecessor kept and returns documents with the
 same columns; the last returns tokens.  ``run`` stores each stage's result as
-Parquet before the next one starts, so a stopped run has lost one stage at
-most and no stage repeats the work of another.
+Parquet before the next one starts, so no stage repeats the work of another.
+A run that is given a work folder continues there where an earlier one stopped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from loanlake.llm.queries import (
     word_count,
 )
 from loanlake.llm.simhash_dedup import simhash_groups
-from loanlake.llm.tables import delete_folder, read_table, text_or_empty
+from loanlake.llm.tables import complete_folder, delete_folder, read_table, text_or_empty
 from loanlake.sources.store import fresh_dir
 
 #: A document goes if its most likely language has less than this part of the way from an even chance to certainty.
@@ -49,7 +51,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents in no language that the labelled ones teach.
 
     If they teach only one, there is none to compare it with, and every text with letters stays."""
-    model = language_id.train(docs.withColumn("doc_id", _id_or_hash()))
+    model = language_id.train(docs)
     even = 1 / max(1, len(model.languages))
     least = even + (1 - even) * MIN_CERTAINTY
     judged = docs.withColumn("predicted_language", language_id.language_of("text", model))
@@ -110,13 +112,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir`` and return the encoded mix."""
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir`` and return the encoded mix.
+
+    ``work`` is a folder that belongs to these documents.  Stages found complete
+    there are not repeated, and nothing in it is deleted.  Without it, a stage's
+    result is deleted once the next one is stored."""
     docs, stored = read_table(spark, sf_dir, "documents"), None
-    for name, stage in STAGES[:-1]:
-        folder = fresh_dir(spark, f"corpus-{name.replace(' ', '-')}")
-        stage(spark, docs, sf_dir).write.parquet(folder)
-        if stored:
+    for number, (name, stage) in enumerate(STAGES[:-1]):
+        title = f"{number}-{name.replace(' ', '-')}"
+        attempts = f"{work.rstrip('/')}/{title}" if work else None
+        folder = complete_folder(spark, attempts) if attempts else None
+        if not folder:
+            folder = f"{attempts}/{uuid.uuid4().hex}" if attempts else fresh_dir(spark, f"corpus-{title}")
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        if stored and not work:
             delete_folder(spark, stored)
         docs, stored = spark.read.parquet(folder), folder
     return STAGES[-1][1](spark, docs, sf_dir)
