@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, IntegerType, StructType
 
 from loanlake.functions import month_dates
 from loanlake.operators.gold import LABEL_FEATURES
@@ -27,7 +28,7 @@ from loanlake.operators.silver import (
     silver_financials as clean_financials,
     silver_loans,
 )
-from loanlake.plans import analysis, layers, reports, risk, scorecard, stats
+from loanlake.plans import analysis, bands, layers, persons, rate_totals, reports, risk, scorecard, stats
 from loanlake.plans.history_moments import complete_moments, pair_moments
 from loanlake.plans.mutual_information import history_value_counts, mutual_information
 from loanlake.sources.feeds import ATTRIBUTES, FINANCIALS, LEDGER, read_csv_delivery, read_feed
@@ -362,7 +363,19 @@ def stored_risk_reports(spark: SparkSession, feed_dir: str, store: Store | None
         layers.land_bronze(spark, feed_dir, store)
         layers.build_silver(spark, store)
     silver = [layers.read_silver(spark, store, t) for t in (SILVER_LOANS, SILVER_ATTRIBUTES, SILVER_FINANCIALS)]
-    return reports.all_default_rates(spark, *silver)
+    return rate_totals.all_default_rates(spark, *silver)
+
+
+def refresh_ledger_reports(spark: SparkSession, store: Store, months=None) -> DataFrame:
+    """The four ledger default-rate reports of ``store`` after some ``months`` were added or rebuilt.
+
+    Only those months of the stored silver ledger are read, all if none are
+    named; the other months' totals are kept beside it from earlier runs."""
+    months = list(months or month_dates())
+    loans = calendar_rows(layers.read_silver(spark, store, SILVER_LOANS), dates=months)
+    root, schema = store.path(rate_totals.RATE_TOTALS), StructType.fromDDL(rate_totals.RATE_TOTALS_SCHEMA)
+    write_snapshots(rate_totals.monthly_rate_totals(loans), root, months)
+    return rate_totals.ledger_rates(read_snapshots(spark, root, schema)).drop("value")
 
 
 def roll_rate_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -375,6 +388,11 @@ def vintage_default_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
     return risk.vintage_default_curve(loans_silver(spark, feed_dir))
 
 
+def time_to_default_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Chance that a loan has defaulted by each month on book, young and ended loans counted while observed."""
+    return risk.time_to_default_curve(silver_loan_daily_keep_nulls(spark, feed_dir))
+
+
 def cure_rate_after_default(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Share of loans current again within 3, 6 and 12 months of first reaching 30 days past due."""
     return risk.cure_rate_after_default(loans_silver(spark, feed_dir))
@@ -519,5 +537,35 @@ def default_scorecard(spark: SparkSession, feed_dir: str, model_path: str | None
     path = model_path or fresh_dir(spark, "default-scorecard")
     age, *amounts = stats.SCORE_FEATURES
     loans, attrs, fin = _silver_three(spark, feed_dir)
-    scorecard.fit_scorecard(analysis_frame_origination(spark, feed_dir), stats.SCORE_FEATURES, path)
+    scorecard.fit_scorecard(analysis_frame_origination(spark, feed_dir).where("mob = 6"), stats.SCORE_FEATURES, path)
     return scorecard.score_loans(scorecard.young_loans(loans), attrs, fin, age, amounts, path)
+
+
+def _labels_at_start(spark: SparkSession, feed_dir: str, amounts) -> DataFrame:
+    loans, attrs, fin = _silver_three(spark, feed_dir)
+    return analysis.labels_with_features_at_start(loans, attrs, [stats.SCORE_FEATURES[0]], fin, list(amounts))
+
+
+def scorecard_validation(
+    spark: SparkSession, feed_dir: str, split: dt.date = dt.date(2024, 1, 1), model_path: str | None = None
+) -> DataFrame:
+    """How well a scorecard fitted on labels before ``split`` ranks the loans started since, per start month."""
+    rows = _labels_at_start(spark, feed_dir, stats.SCORE_FEATURES[1:])
+    path = model_path or fresh_dir(spark, "validated-scorecard")
+    return scorecard.validate_scorecard(rows, stats.SCORE_FEATURES, path, split)
+
+
+def monotone_risk_bands(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Bands of each scorecard feature along which the default rate only rises or only falls."""
+    return bands.monotone_bands(_labels_at_start(spark, feed_dir, stats.SCORE_FEATURES[1:]), stats.SCORE_FEATURES)
+
+
+def feature_selection_order(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """All numeric customer features by what each adds to predicting default beyond those before it."""
+    numeric = [f.name for f in SILVER_FINANCIALS_SCHEMA if isinstance(f.dataType, (IntegerType, FloatType))]
+    return bands.selection_order(_labels_at_start(spark, feed_dir, numeric), [stats.SCORE_FEATURES[0], *numeric])
+
+
+def same_person_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers who are one person under several customer ids."""
+    return persons.same_persons(read_feed(spark, feed_dir, ATTRIBUTES))

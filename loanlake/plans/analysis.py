@@ -13,7 +13,10 @@ adaptive execution can split a skewed customer's partition across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanlake.operators.joins import KEY, as_of_features, history_join
 from loanlake.plans.reports import default_col
@@ -35,3 +38,15 @@ def analysis_frame(
     else:
         raise ValueError("feature_time is 'history' or 'origination'")
     return joined.select(default_col(dpd).alias("default"), *ATTR_COLS, *FIN_COLS, "mob")
+
+
+def labels_with_features_at_start(
+    loans: DataFrame, attrs: DataFrame, attr_cols: Sequence[str], fin: DataFrame, fin_cols: Sequence[str],
+    mob: int = 6, dpd: int = 30,
+) -> DataFrame:
+    """Ledger rows at ``mob`` months on book: their dates, ``default``, and any features as known at the loan's start."""
+    rows = loans.where(F.col("mob") == mob)
+    known = rows.join(as_of_features(rows, attrs, attr_cols), [KEY, "loan_start_date"], "left").join(
+        as_of_features(rows, fin, fin_cols), [KEY, "loan_start_date"], "left"
+    )
+    return known.select("snapshot_date", "loan_start_date", default_col(dpd).alias("default"), *attr_cols, *fin_cols)

@@ -445,3 +445,28 @@ SELECT m.loan_id, m.snapshot_date, m.overdue::DOUBLE AS overdue_amt, (b.overdue
 FROM months m JOIN months b ON b.loan_id = m.loan_id AND m.snapshot_date = b.snapshot_date + INTERVAL 1 MONTH
 WHERE m.overdue <> b.overdue + m.due - m.paid
 """
+
+TIME_TO_DEFAULT_CURVE = f"""
+WITH rows AS (
+  SELECT loan_id, mob, coalesce(dpd, 0) >= 30 AS bad
+  FROM (SELECT *, max(landed_at) OVER (PARTITION BY loan_id, snapshot_date) AS landed_last FROM ({SILVER_LOAN_DAILY_KEEP_NULLS}))
+  WHERE landed_at = landed_last AND mob IS NOT NULL
+), exits AS (
+  SELECT coalesce(min(mob) FILTER (bad), max(mob)) AS mob, bool_or(bad) AS bad FROM rows GROUP BY loan_id
+), risk AS (
+  SELECT m.mob, count(*) AS at_risk, count(*) FILTER (e.bad AND e.mob = m.mob) AS defaults
+  FROM (SELECT DISTINCT mob FROM rows) m JOIN exits e ON e.mob >= m.mob GROUP BY m.mob
+)
+SELECT mob, at_risk, defaults, 1 - product(1 - defaults / at_risk) OVER (ORDER BY mob) AS default_probability FROM risk
+"""
+
+STREAMING_DEFAULT_EVENTS = f"""
+WITH months AS (
+  SELECT loan_id, snapshot_date, dpd FROM ({SILVER_LEDGER_ROWS})
+  QUALIFY row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY landed_at DESC, dpd DESC NULLS LAST) = 1
+), telling AS (
+  SELECT *, CASE WHEN dpd >= 30 THEN 'default' ELSE 'cure' END AS event FROM months WHERE dpd >= 30 OR dpd = 0
+)
+SELECT loan_id, snapshot_date, event, dpd FROM telling
+QUALIFY event <> coalesce(lag(event) OVER (PARTITION BY loan_id ORDER BY snapshot_date), 'cure')
+"""

@@ -17,7 +17,6 @@ multiplies rows and the bulk borrower is one row per table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -293,31 +292,3 @@ def feature_timing_coverage(loans: DataFrame, fin: DataFrame, mob: int = 6) -> D
         )
         .orderBy("snapshot_date")
     )
-
-
-# ---------------------------------------------------------------- all rates in one table
-
-
-def all_default_rates(spark: SparkSession, loans: DataFrame, attrs: DataFrame, fin: DataFrame) -> DataFrame:
-    """The nine default-rate reports stacked: ``report``, ``position``, ``bucket`` (as text) and ``default_rate``."""
-    reports = {
-        "cohort_bad_rate_by_mob": (cohort_bad_rate_by_mob(loans), "mob", "mob"),
-        "default_rate_by_mob": (default_rate_by_mob(loans), "mob", "mob"),
-        "default_rate_by_missed": (default_rate_by_missed(loans), "installments_missed", "installments_missed"),
-        "default_rate_by_snapshot": (default_rate_by_snapshot(loans), "snapshot_date", "snapshot_date"),
-        "default_rate_by_age_group": (default_rate_by_age_group(loans, attrs, fin), "age_group", "age_group"),
-        "default_rate_by_income": (default_rate_by_income(spark, loans, attrs, fin), "bucket_idx", "bucket"),
-        "default_rate_by_card_count": (default_rate_by_card_count(loans, attrs, fin), "Num_Credit_Card", "Num_Credit_Card"),
-        "default_rate_by_utilization": (default_rate_by_utilization(spark, loans, attrs, fin), "bucket_idx", "bucket"),
-        "default_rate_by_dti": (default_rate_by_dti(spark, loans, attrs, fin), "bucket_idx", "bucket"),
-    }
-    parts = [
-        report.select(
-            F.lit(name).alias("report"),
-            F.row_number().over(Window.orderBy(order)).alias("position"),
-            F.col(group).cast("string").alias("bucket"),
-            F.col(report.columns[-1]).alias("default_rate"),
-        )
-        for name, (report, order, group) in reports.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)

@@ -53,15 +53,20 @@ def roll_rate_matrix(spark: SparkSession, loans: DataFrame) -> DataFrame:
     )
 
 
+def latest_rows(loans: DataFrame) -> DataFrame:
+    """The rows of each loan-month that landed last, several if they landed together."""
+    landed_last = F.max("landed_at").over(Window.partitionBy(*LOAN_MONTH))
+    return loans.withColumn("landed_last", landed_last).where("landed_at = landed_last").drop("landed_last")
+
+
 def vintage_default_curve(loans: DataFrame, dpd: int = 30) -> DataFrame:
     """Share of each start month's loans that have defaulted by each months on book.
 
     Of re-sent rows only the latest count.  A loan that catches up later stays
     defaulted, and a loan that has ended still counts."""
-    landed_last = F.max("landed_at").over(Window.partitionBy(*LOAN_MONTH))
     rows = (
-        loans.withColumn("landed_last", landed_last)
-        .where((F.col("landed_at") == F.col("landed_last")) & F.col("loan_start_date").isNotNull())
+        latest_rows(loans)
+        .where(F.col("loan_start_date").isNotNull())
         .select("loan_id", F.trunc("loan_start_date", "month").alias("start_month"), "mob", default_col(dpd).alias("default"))
     )
     per_loan = rows.groupBy("start_month", "loan_id").agg(F.min(F.when(F.col("default") == 1, F.col("mob"))).alias("mob"))
@@ -79,6 +84,58 @@ def vintage_default_curve(loans: DataFrame, dpd: int = 30) -> DataFrame:
     )
 
 
+def time_to_default_curve(loans: DataFrame, dpd: int = 30) -> DataFrame:
+    """Chance that a loan has defaulted by each month on book (the product-limit estimate).
+
+    A loan is at risk until its first default or, without one, until its last
+    month on book, so young and ended loans count only while they were
+    observed.  ``loans`` keeps missing months on book as NULL; of re-sent rows
+    only the latest count."""
+    rows = latest_rows(loans).where(F.col("mob").isNotNull())
+    first = F.min(F.when(default_col(dpd) == 1, F.col("mob")))
+    per_loan = rows.groupBy("loan_id").agg(F.coalesce(first, F.max("mob")).alias("mob"), first.isNotNull().alias("defaulted"))
+    exits = per_loan.groupBy("mob").agg(F.count(F.lit(1)).alias("exits"), F.count_if("defaulted").alias("defaults"))
+    # From here on there is one row per month on book.
+    by_mob = rows.select("mob").distinct().join(exits, "mob", "left").na.fill(0, ["exits", "defaults"])
+    onward = Window.orderBy(F.desc("mob")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.orderBy("mob").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = by_mob.withColumn("at_risk", F.sum("exits").over(onward)).where("at_risk > 0")
+    survived = F.product(1 - F.col("defaults") / F.col("at_risk")).over(so_far)
+    return at_risk.select("mob", "at_risk", "defaults", (1 - survived).alias("default_probability"))
+
+
+def loan_histories(loans: DataFrame) -> DataFrame:
+    """All that is known of each loan: ``months``, the distinct (``snapshot_date``, ``landed_at``, ``dpd``) of its rows."""
+    return loans.groupBy("loan_id").agg(F.collect_set(F.struct("snapshot_date", "landed_at", "dpd")).alias("months"))
+
+
+def default_events(histories: DataFrame, dpd: int = 30) -> DataFrame:
+    """Each loan's ``events``, its defaults and cures by date, from its ``months`` in any order.
+
+    A month counts as its row landed last says, the highest days past due among
+    several; one without days past due is passed over.  A default lasts from
+    ``dpd`` days past due until a month with none, so the two alternate."""
+
+    def event(row: Column) -> Column:
+        return F.when(row["dpd"] >= dpd, "default").when(row["dpd"] == 0, "cure")
+
+    def changed(row: Column, i: Column) -> Column:  # a loan starts out current
+        return row["event"] != F.coalesce(F.get("telling", i - 1)["event"], F.lit("cure"))
+
+    def last_of_month(row: Column, i: Column) -> Column:
+        return ~F.coalesce(F.get("sorted", i + 1)["snapshot_date"] == row["snapshot_date"], F.lit(False))
+
+    def named(row: Column) -> Column:
+        return F.struct(row["snapshot_date"].alias("snapshot_date"), event(row).alias("event"), row["dpd"].alias("dpd"))
+
+    return (
+        histories.select("loan_id", F.array_sort("months").alias("sorted"))  # NULL comes first
+        .select("loan_id", F.transform(F.filter("sorted", last_of_month), named).alias("known"))
+        .select("loan_id", F.filter("known", lambda row: row["event"].isNotNull()).alias("telling"))
+        .select("loan_id", F.filter("telling", changed).alias("events"))
+    )
+
+
 def label_store_dedup_audit(loans: DataFrame, labels: DataFrame, mob: int = 6) -> DataFrame:
     """Per label month, what repeats a loan: re-sent ledger rows, or several feature rows of that month."""
     ledger = loans.where(F.col("mob") == mob).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("ledger_rows"))

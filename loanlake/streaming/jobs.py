@@ -17,6 +17,10 @@ read back; on a cluster the same queries run with a processing-time trigger.
   batch folder, and the months that batch touched are rebuilt from stored
   silver.  A replayed batch overwrites its own folder, so a restart
   repeats nothing.
+* Defaults and cures depend on a loan's whole history, and a late row can
+  disprove events already reported.  The state store keeps what is known of
+  each loan; every micro-batch files the complete events of the loans it
+  changed, and readers take each loan's newest.
 * The running default rate per months on book is a streaming aggregation
   whose per-mob totals live in the checkpointed state store.
 """
@@ -34,6 +38,7 @@ from pyspark.sql.types import StructType
 from loanlake.operators.gold import gold_label_store, gold_labels
 from loanlake.operators.silver import calendar_rows, silver_attributes, silver_financials, silver_loans
 from loanlake.plans.reports import default_col
+from loanlake.plans.risk import default_events, loan_histories
 from loanlake.sources.feeds import ATTRIBUTES, FEED_SCHEMAS, FINANCIALS, LEDGER
 from loanlake.sources.schemas import (
     LABEL_STORE_SCHEMA,
@@ -61,6 +66,8 @@ MOB_TOTALS = "default_totals_by_mob"
 LABEL_DEF = "label_def"
 
 GOLD_LABELS_SCHEMA = "loan_id string, Customer_ID string, label int, label_def string, snapshot_date date"
+DEFAULT_EVENTS = "default_events"
+DEFAULT_EVENTS_SCHEMA = "loan_id string, events array<struct<snapshot_date: date, event: string, dpd: int>>, batch_id long"
 MOB_TOTALS_SCHEMA = "mob int, rows bigint, defaults bigint"
 
 
@@ -288,11 +295,49 @@ def streaming_default_rate_by_mob(spark: SparkSession, feed_dir: str) -> DataFra
     ).orderBy("mob")
 
 
+# ---------------------------------------------------------------- defaults and cures
+
+
+def start_default_events(spark: SparkSession, feed_dir: str, store: Store, once: bool = True) -> StreamingQuery:
+    """Keep ``store``'s table of default events current with the arriving ledger.
+
+    A replayed micro-batch overwrites its own folder, so a restart repeats
+    nothing.  The state holds a few values per ledger row."""
+    root = store.path(DEFAULT_EVENTS)
+
+    def file_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/{BATCH}={int(batch_id)}")
+
+    events = default_events(loan_histories(silver_loans(_calendar_stream(spark, feed_dir, LEDGER))))
+    writer = (
+        events.writeStream.outputMode("update")
+        .foreachBatch(file_changes)
+        .option("checkpointLocation", checkpoint_path(store, DEFAULT_EVENTS))
+    )
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")).start()
+
+
+def read_default_events(spark: SparkSession, store: Store) -> DataFrame:
+    """The events as they stand: ``loan_id``, ``snapshot_date``, ``event`` (``default`` or ``cure``) and ``dpd``."""
+    filed = read_snapshots(spark, store.path(DEFAULT_EVENTS), StructType.fromDDL(DEFAULT_EVENTS_SCHEMA))
+    return filed.groupBy("loan_id").agg(F.max_by("events", BATCH).alias("events")).select("loan_id", F.inline("events"))
+
+
+def streaming_default_events(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """When each loan falls into default and when it is current again, as ledger rows arrive in any order."""
+    store = Store.fresh(spark)
+    run_until_caught_up(start_default_events(spark, feed_dir, store))
+    return read_default_events(spark, store)
+
+
 __all__ = [
     "LabelStoreStream",
     "default_totals_by_mob",
+    "read_default_events",
     "read_feed_stream",
+    "start_default_events",
     "streaming_bronze_ledger",
+    "streaming_default_events",
     "streaming_default_rate_by_mob",
     "streaming_gold_labels",
     "streaming_label_store",

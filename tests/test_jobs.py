@@ -9,6 +9,7 @@ import pytest
 
 from loanlake import jobs
 from loanlake.sources.feeds import ATTRIBUTES, FEED_SCHEMAS, FINANCIALS, LEDGER
+from loanlake.sources.store import SILVER_LOANS, Store, write_snapshots
 
 START, JULY = dt.date(2024, 1, 1), dt.date(2024, 7, 1)
 
@@ -150,6 +151,26 @@ def test_drift_is_zero_until_values_move(spark):
     assert found[early] == found[same] == pytest.approx(0, abs=1e-6) and found[moved] > 1
 
 
+def test_refreshed_reports_read_only_the_changed_months(spark, feed_dir):
+    store, may, june = Store.fresh(spark), dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+    loans = jobs.loans_silver(spark, feed_dir)
+    write_snapshots(loans, store.path(SILVER_LOANS), jobs.month_dates())
+    key = ("report", "bucket", "row_count", "defaults")
+    whole = rows(jobs.refresh_ledger_reports(spark, store), *key)
+    for name, column in (("default_rate_by_mob", "mob"), ("default_rate_by_missed", "installments_missed"), ("default_rate_by_snapshot", "snapshot_date")):
+        rates = {str(r[0]): r[1] for r in getattr(jobs, name)(spark, feed_dir).collect()}
+        assert {b: pytest.approx(bad / n) for report, b, n, bad in whole if report == name} == rates
+
+    # Both months lose their rows in the store, but only June is refreshed.
+    write_snapshots(loans.limit(0), store.path(SILVER_LOANS), [may, june])
+    changed = rows(jobs.refresh_ledger_reports(spark, store, [june]), *key)
+    assert changed == rows(jobs.refresh_ledger_reports(spark, store, [june]), *key)
+    months = {b for report, b, *_ in whole if report == "default_rate_by_snapshot"}
+    assert {b for report, b, *_ in changed if report == "default_rate_by_snapshot"} == months - {"2024-06-01"}
+    totals = jobs.rate_totals.ledger_rates(jobs.rate_totals.monthly_rate_totals(loans.where(loans.snapshot_date != june)))
+    assert changed == rows(totals, *key)
+
+
 def test_snapshots_with_other_columns_do_not_stack(spark):
     frame = spark.range(1)
     with pytest.raises(ValueError, match="no snapshots"):

@@ -50,6 +50,8 @@ CASES = {
     "vintage_default_curve": (jobs.vintage_default_curve, sql.VINTAGE_DEFAULT_CURVE),
     "label_store_dedup_audit": (jobs.label_store_dedup_audit, sql.LABEL_STORE_DEDUP_AUDIT),
     "arrears_reconciliation": (jobs.arrears_reconciliation, sql.ARREARS_RECONCILIATION),
+    "time_to_default_curve": (jobs.time_to_default_curve, sql.TIME_TO_DEFAULT_CURVE),
+    "streaming_default_events": (streaming.streaming_default_events, sql.STREAMING_DEFAULT_EVENTS),
     "streaming_bronze_ledger": (streaming.streaming_bronze_ledger, sql.STREAMING_BRONZE_LEDGER),
     "streaming_silver_ledger": (streaming.streaming_silver_ledger, sql.STREAMING_SILVER_LEDGER),
     "streaming_silver_attributes": (streaming.streaming_silver_attributes, sql.STREAMING_SILVER_ATTRIBUTES),
@@ -66,6 +68,7 @@ ODD = (
     "silver_loan_daily", "silver_attributes", "silver_financials", "gold_label_store",
     "default_rate_by_income", "history_join_fanout", "correlation_matrix", "streaming_label_store",
     "roll_rate_matrix", "vintage_default_curve", "label_store_dedup_audit", "arrears_reconciliation",
+    "time_to_default_curve", "streaming_default_events",
 )
 
 

@@ -53,3 +53,19 @@ def test_label_store_stream_takes_rows_of_all_feeds_in_any_order(spark, feed_dir
     got, batch = job.read(), jobs.gold_label_store(spark, feed_dir)
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_default_events_follow_late_and_correcting_rows(spark, feed_dir):
+    """The newest rows arrive first; every later delivery changes what was reported."""
+    landing, store = fresh_dir(spark, "landing"), Store.fresh(spark)
+    ledger, seen = read_feed(spark, feed_dir, LEDGER), []
+    for first, last in (("2024-06-01", "2026-01-01"), ("2023-09-01", "2024-06-01"), ("2000-01-01", "2023-09-01")):
+        part = ledger.where((F.col("landed_at") >= first) & (F.col("landed_at") < last))
+        part.write.mode("append").parquet(f"{landing}/{LEDGER}.parquet")
+        streaming.run_until_caught_up(streaming.start_default_events(spark, landing, store))
+        seen.append({tuple(r) for r in streaming.read_default_events(spark, store).collect()})
+    batch = streaming.default_events(streaming.loan_histories(jobs.loans_silver(spark, feed_dir)))
+    assert seen[-1] == {tuple(r) for r in batch.select("loan_id", F.inline("events")).collect()}
+    assert seen[0] - seen[-1]  # some events did not outlast the older rows
+    streaming.run_until_caught_up(streaming.start_default_events(spark, landing, store))
+    assert streaming.read_default_events(spark, store).count() == len(seen[-1])
