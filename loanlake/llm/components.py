@@ -1,48 +1,8 @@
-"""Connected components of a link table, without gathering links anywhere."""
+"""Groups of linked rows inside one task; ``connected_components`` joins them across tasks."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from loanlake.llm.tables import settle
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, its smallest reachable node, for every linked node.
-
-    ``links`` has the columns ``a`` and ``b`` (long).  Nodes that link with
-    nothing but themselves are absent; rows with a NULL are ignored.
-
-    Each round hangs every node's larger neighbours onto its smallest one,
-    then does the same for the smaller neighbours, which shortens every path
-    by a constant factor, until each node hangs directly on its smallest
-    one.  A round keeps no more links than it got; only minima per node are
-    aggregated, so a node with very many links is spread like any other rows.
-    """
-    edges = settle(
-        links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
-    )
-    seen = None
-    while True:
-        ends = edges.union(edges.select("lo", "hi")).toDF("node", "other")
-        smallest = ends.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-        larger = (
-            ends.where("other > node").join(smallest, "node").select(F.col("other").alias("hi"), F.col("least").alias("lo"))
-        ).distinct()
-        lowest = larger.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("least"))
-        joined = larger.join(lowest, larger["hi"] == lowest["node"])
-        edges = settle(
-            joined.where("lo <> least")
-            .select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
-            .union(lowest.select("node", "least"))
-            .distinct()
-        )
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first()
-        if state == seen:
-            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-        seen = state
 
 
 def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

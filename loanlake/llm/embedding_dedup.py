@@ -22,8 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.components import connected_components, join_labels
+from loanlake.llm.components import join_labels
 from loanlake.llm.tables import join_groups, settle
+from loanlake.operators.components import connected_components
 
 #: Vectors per pivot, and at most about so many on each side of a block.
 CELL_SIZE = 1 << 13

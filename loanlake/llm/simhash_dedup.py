@@ -27,8 +27,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.components import connected_components, join_labels
+from loanlake.llm.components import join_labels
 from loanlake.llm.tables import join_groups, settle
+from loanlake.operators.components import connected_components
 
 HASH_SEED = 42
 
