@@ -33,7 +33,7 @@ LETTERS = re.compile("[a-zÀ-ÿ]+")
 SAME_LENGTH_PARTS, OTHER_LENGTH_PARTS = 4, 2
 
 #: Distinct words counted in a task before they are passed on.
-COUNTED_AT_ONCE = 1 << 19
+COUNTED_AT_ONCE = 1 << 17
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -125,9 +125,10 @@ def near_words(words: DataFrame) -> DataFrame:
     signed = signed.select(F.explode("signatures").alias("signature"), "word", "n")
     a, b = signed.alias("a"), signed.alias("b")
     alike = (F.col("a.word") < F.col("b.word")) & (F.levenshtein("a.word", "b.word", 1) == 1)
-    pairs = a.join(b, "signature").where(alike).select("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
-    pairs = pairs.distinct()
-    return pairs.select("word", "near", F.col("near_n").alias("n")).union(pairs.select("near", "word", "n"))
+    pairs = a.join(b, "signature").where(alike).select(F.struct("a.word", "a.n").alias("a"), F.struct("b.word", "b.n").alias("b"))
+    # Both directions are made of one row, so the join runs once.
+    both = [F.struct(F.col(f"{x}.word").alias("word"), F.col(f"{y}.word").alias("near"), F.col(f"{y}.n").alias("n")) for x, y in ("ab", "ba")]
+    return pairs.distinct().select(F.inline(F.array(*both)))
 
 
 def spelling_variants(texts: DataFrame, min_length: int = 7, min_count: int = 2, dominance: float = 10) -> DataFrame:
