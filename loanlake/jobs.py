@@ -28,7 +28,8 @@ from loanlake.operators.silver import (
     silver_financials as clean_financials,
     silver_loans,
 )
-from loanlake.plans import analysis, bands, layers, persons, rate_totals, reports, risk, scorecard, stats
+from loanlake.plans import analysis, bands, layers, persons, rate_totals, repair, reports, risk, scorecard, stats
+from loanlake.plans.borrower_history import borrower_history_at_start as history_at_start
 from loanlake.plans.history_moments import complete_moments, pair_moments
 from loanlake.plans.mutual_information import history_value_counts, mutual_information
 from loanlake.sources.feeds import ATTRIBUTES, FINANCIALS, LEDGER, read_csv_delivery, read_feed
@@ -276,6 +277,13 @@ def rebuild_late_months(spark: SparkSession, feed_dir: str, store: Store, cutoff
     return new
 
 
+def repair_damaged_months(spark: SparkSession, feed_dir: str, store: Store) -> DataFrame:
+    """Find months of ``store`` that have lost rows to damaged or missing files, and rebuild only those.
+
+    Returns the rows now stored per damaged table and month; none if the store is whole."""
+    return _report(spark, repair.repair_months(spark, feed_dir, store))
+
+
 def late_row_rebuild(spark: SparkSession, feed_dir: str, cutoff=LATE_CUTOFF) -> DataFrame:
     """Backfill the store as it stood at ``cutoff`` (rows landed by then),
     then rebuild only the months that received rows after it; the store then
@@ -393,6 +401,11 @@ def time_to_default_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
     return risk.time_to_default_curve(silver_loan_daily_keep_nulls(spark, feed_dir))
 
 
+def borrower_history_at_start(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per loan, how its borrower's other loans stood on the day it started, from what had arrived by then."""
+    return history_at_start(loans_silver(spark, feed_dir))
+
+
 def cure_rate_after_default(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Share of loans current again within 3, 6 and 12 months of first reaching 30 days past due."""
     return risk.cure_rate_after_default(loans_silver(spark, feed_dir))

@@ -14,6 +14,8 @@ so a stopped run is repaired by running it again.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,12 @@ SILVER_BUILDERS = {
 
 LABEL_DEF = "label_def"
 
+# The log of rows stored per table and month; the definition is that of the label store's rows.
+STORED_ROWS = "stored_rows"
+STORED_ROWS_SCHEMA = (
+    "table_name string, mob int, dpd int, feature_time string, snapshot_date date, row_count bigint, written_at timestamp"
+)
+
 
 def _months(start, end, months):
     return sorted(set(months)) if months is not None else month_dates(start, end)
@@ -88,6 +96,18 @@ def read_label_store(spark: SparkSession, store: Store, label_def: str | None =
 # ---------------------------------------------------------------- writes
 
 
+def log_stored_rows(
+    spark: SparkSession, store: Store, written: dict, mob: int | None = None, dpd: int | None = None,
+    feature_time: str | None = None,
+) -> None:
+    """Add what a write has stored to the store's log, which later checks compare the tables with.
+
+    Every write adds one small file; of several entries for a month the latest holds."""
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(t, mob, dpd, feature_time, m, n, now) for t, per_month in written.items() for m, n in per_month.items()]
+    spark.createDataFrame(rows, STORED_ROWS_SCHEMA).coalesce(1).write.mode("append").parquet(store.path(STORED_ROWS))
+
+
 def land_bronze(
     spark: SparkSession, feed_dir: str, store: Store, start=DEFAULT_START, end=DEFAULT_END, months=None,
     feeds=(LEDGER, ATTRIBUTES, FINANCIALS), landed_by=None, read=read_feed,
@@ -107,6 +127,7 @@ def land_bronze(
         if landed_by is not None:
             rows = rows.where(F.col("landed_at") <= F.lit(landed_by).cast("timestamp"))
         out[BRONZE_OF_FEED[feed]] = write_snapshots(rows, store.path(BRONZE_OF_FEED[feed]), days, fmt="csv")
+    log_stored_rows(spark, store, out)
     return out
 
 
@@ -121,6 +142,7 @@ def build_silver(
         silver = SILVER_OF_BRONZE[bronze]
         rows = SILVER_BUILDERS[silver](calendar_rows(read_bronze(spark, store, bronze), dates=days))
         out[silver] = write_snapshots(rows, store.path(silver), days)
+    log_stored_rows(spark, store, out)
     return out
 
 
@@ -145,7 +167,9 @@ def build_gold(
     written = write_snapshots(
         labels, store.path(GOLD_LABEL_STORE), days, extra_partitions=(LABEL_DEF,), static={LABEL_DEF: label_def}
     )
-    return {GOLD_LABEL_STORE: written}
+    out = {GOLD_LABEL_STORE: written}
+    log_stored_rows(spark, store, out, mob=int(mob), dpd=int(dpd), feature_time=feature_time)
+    return out
 
 
 def backfill(

@@ -470,3 +470,24 @@ WITH months AS (
 SELECT loan_id, snapshot_date, event, dpd FROM telling
 QUALIFY event <> coalesce(lag(event) OVER (PARTITION BY loan_id ORDER BY snapshot_date), 'cure')
 """
+
+BORROWER_HISTORY_AT_START = f"""
+WITH rows AS (SELECT * FROM ({SILVER_LEDGER_ROWS})
+), starts AS (
+  SELECT DISTINCT loan_id, Customer_ID, loan_start_date FROM rows
+  WHERE loan_id IS NOT NULL AND Customer_ID IS NOT NULL AND loan_start_date IS NOT NULL
+), known AS (
+  SELECT s.*, r.loan_id AS other, r.snapshot_date, r.dpd, r.balance
+  FROM starts s JOIN rows r ON r.Customer_ID = s.Customer_ID AND r.loan_id <> s.loan_id
+    AND r.landed_at < CAST(s.loan_start_date AS TIMESTAMP) AT TIME ZONE 'UTC'
+  QUALIFY rank() OVER (
+    PARTITION BY s.loan_id, s.Customer_ID, s.loan_start_date, r.loan_id, r.snapshot_date ORDER BY r.landed_at DESC) = 1
+), others AS (
+  SELECT loan_id, Customer_ID, loan_start_date, other, max(dpd) AS worst,
+    arg_max(balance, (snapshot_date, balance)) AS balance
+  FROM known GROUP BY ALL
+)
+SELECT loan_id, Customer_ID, loan_start_date, count(other) AS other_loans, count(*) FILTER (worst >= 30) AS defaulted_loans,
+  max(worst) AS worst_dpd, coalesce(sum(CAST(balance AS DOUBLE)), 0) AS owed
+FROM starts LEFT JOIN others USING (loan_id, Customer_ID, loan_start_date) GROUP BY ALL
+"""

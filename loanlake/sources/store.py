@@ -153,8 +153,10 @@ def write_snapshots(
     return written
 
 
-def read_snapshots(spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a snapshot-partitioned table with its declared schema.
+def read_snapshots(
+    spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet", options: dict | None = None
+) -> DataFrame:
+    """Read a snapshot-partitioned table with its declared schema; ``options`` are the reader's.
 
     The partition column comes from the folder names, so a filter on
     ``snapshot_date`` prunes folders before any file is opened.  A table
@@ -166,7 +168,7 @@ def read_snapshots(spark: SparkSession, root: str, schema: StructType, fmt: str
         # not in the files: declare the file columns only and take the
         # partition column from the folder names.
         read_schema = StructType([f for f in schema.fields if f.name != PARTITION])
-    reader = spark.read.schema(read_schema).format(fmt)
+    reader = spark.read.schema(read_schema).format(fmt).options(**(options or {}))
     if fmt == "csv":
         reader = reader.options(**CSV_READ_OPTIONS)
     try:

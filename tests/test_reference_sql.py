@@ -50,6 +50,7 @@ CASES = {
     "vintage_default_curve": (jobs.vintage_default_curve, sql.VINTAGE_DEFAULT_CURVE),
     "label_store_dedup_audit": (jobs.label_store_dedup_audit, sql.LABEL_STORE_DEDUP_AUDIT),
     "arrears_reconciliation": (jobs.arrears_reconciliation, sql.ARREARS_RECONCILIATION),
+    "borrower_history_at_start": (jobs.borrower_history_at_start, sql.BORROWER_HISTORY_AT_START),
     "time_to_default_curve": (jobs.time_to_default_curve, sql.TIME_TO_DEFAULT_CURVE),
     "streaming_default_events": (streaming.streaming_default_events, sql.STREAMING_DEFAULT_EVENTS),
     "streaming_bronze_ledger": (streaming.streaming_bronze_ledger, sql.STREAMING_BRONZE_LEDGER),
