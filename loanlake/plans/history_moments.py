@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.operators.joins import KEY
@@ -20,21 +21,34 @@ from loanlake.plans.reports import default_col
 CONSTANT = 1e-28
 
 
+def _means(*tables: DataFrame) -> dict[str, float]:
+    """The mean of every column but the key, of all tables in one job; 0 for a column without values."""
+    averages = [t.agg(*[F.avg(c).alias(c) for c in t.columns if c != KEY]) for t in tables]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), averages).collect()
+    return {c: next((float(r[c]) for r in rows if r[c] is not None), 0.0) for c in rows[0].asDict()}
+
+
 def _centred(table: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, float]]:
     """The columns as doubles around their own means, so that squares keep their digits."""
-    means = table.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).first().asDict()
-    means = {c: float(m or 0.0) for c, m in means.items()}
-    return table.select(KEY, *[(F.col(c).cast("double") - F.lit(means[c])).alias(c) for c in columns]), means
+    doubles = table.select(KEY, *[F.col(c).cast("double").alias(c) for c in columns])
+    means = _means(doubles)
+    return doubles.select(KEY, *[(F.col(c) - F.lit(means[c])).alias(c) for c in columns]), means
+
+
+def _pair_parts(x: str, y: str) -> dict[str, str]:
+    """What a pair of columns adds up over rows that have both, as SQL."""
+    return {"n": "1D", "x": x, "y": y, "xx": f"{x} * {x}", "yy": f"{y} * {y}", "xy": f"{x} * {y}"}
 
 
 def _table_sums(table: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """Per customer: rows, and for each pair of columns the sums over rows that have both."""
-    sums = [F.count(F.lit(1)).alias(f"{name}_rows")]
-    for x, y in itertools.combinations_with_replacement(columns, 2):
-        both = F.col(x).isNotNull() & F.col(y).isNotNull()
-        parts = {"n": F.lit(1.0), "x": F.col(x), "y": F.col(y), "xx": F.col(x) ** 2, "yy": F.col(y) ** 2, "xy": F.col(x) * F.col(y)}
-        sums += [F.sum(F.when(both, v).otherwise(0.0)).alias(f"{x}|{y}|{part}") for part, v in parts.items()]
-    return table.groupBy(KEY).agg(*sums)
+    """Per customer: rows, each column's count, sum and sum of squares, and for each pair the sums of ``_pair_parts``."""
+    sums = [f"count(1) AS {name}_rows"]
+    for x in columns:
+        sums += [f"count({x}) AS {x}_n", f"sum({x}) AS {x}_x", f"sum({x} * {x}) AS {x}_xx"]
+    for x, y in itertools.combinations(columns, 2):
+        both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+        sums += [f"sum(CASE WHEN {both} THEN {value} END) AS {x}_{y}_{part}" for part, value in _pair_parts(x, y).items()]
+    return table.groupBy(KEY).agg(*map(F.expr, sums))
 
 
 def pair_moments(loans: DataFrame, attrs: DataFrame, fin: DataFrame, columns: Sequence[str], dpd: int = 30) -> DataFrame:
@@ -43,54 +57,50 @@ def pair_moments(loans: DataFrame, attrs: DataFrame, fin: DataFrame, columns: Se
     ``columns`` are ``default`` and columns of ``attrs`` or ``fin``.  A pair
     counts the rows that have both values.  Columns are named as
     ``correlations`` reads them."""
-    tables, owner, means = {}, {}, {}
-    for name, table in (("loans", loans.select(KEY, default_col(dpd).alias("default"))), ("attrs", attrs), ("fin", fin)):
-        own = [c for c in columns if c in table.columns and c not in owner]
-        owner |= dict.fromkeys(own, name)
-        centred, found = _centred(table, own) if own else (table.select(KEY), {})
-        means |= found
+    sources = {"loans": loans.select(KEY, default_col(dpd).alias("default")), "attrs": attrs, "fin": fin}
+    owner = {f"c{i}": next(name for name, t in sources.items() if c in t.columns) for i, c in enumerate(columns)}
+    values = {
+        name: t.select(KEY, *[F.col(columns[int(c[1:])]).cast("double").alias(c) for c in owner if owner[c] == name])
+        for name, t in sources.items()
+    }
+    means = _means(*[t for t in values.values() if len(t.columns) > 1])
+    tables = {}
+    for name, table in values.items():
+        own = [c for c in owner if owner[c] == name]
+        centred = table.select(KEY, *[(F.col(c) - F.lit(means[c])).alias(c) for c in own])
         tables[name] = _table_sums(centred, own, name)
     joined = tables["loans"].join(tables["attrs"], KEY, "left").join(tables["fin"], KEY, "left")
+    # A customer without rows in a feature table still keeps one there, without values.
+    rows = [f"coalesce({name}_rows, 1) AS {name}_rows" for name in tables]
+    joined = joined.selectExpr(*rows, *[f"coalesce({c}, 0) AS {c}" for c in joined.columns if c != KEY and not c.endswith("_rows")])
 
-    def met(name: str) -> Column:  # a customer without rows still keeps one, without values
-        return F.coalesce(F.col(f"{name}_rows"), F.lit(1)).cast("double")
-
-    def own_sum(c: str, part: str) -> Column:
-        return F.coalesce(F.col(f"`{c}|{c}|{part}`"), F.lit(0.0))
-
+    pairs = list(itertools.combinations_with_replacement(owner, 2))
     sums = []
-    for i, j in itertools.combinations_with_replacement(range(len(columns)), 2):
-        x, y = columns[i], columns[j]
-        others = F.lit(1.0)
-        for name in tables:
-            if name not in (owner[x], owner[y]):
-                others = others * met(name)
-        if owner[x] == owner[y]:
-            name = f"{x}|{y}" if f"{x}|{y}|n" in joined.columns else f"{y}|{x}"
-            turn = {} if name == f"{x}|{y}" else {"x": "y", "y": "x", "xx": "yy", "yy": "xx"}
-            parts = {p: F.coalesce(F.col(f"`{name}|{turn.get(p, p)}`"), F.lit(0.0)) for p in ("n", "x", "y", "xx", "yy", "xy")}
+    for x, y in pairs:
+        if x == y:
+            parts = {"n": f"{x}_n", "x": f"{x}_x", "xx": f"{x}_xx"}
+        elif owner[x] == owner[y]:
+            parts = {part: f"{x}_{y}_{part}" for part in _pair_parts(x, y)}
         else:
-            nx, sx, qx = (own_sum(x, p) for p in ("n", "x", "xx"))
-            ny, sy, qy = (own_sum(y, p) for p in ("n", "x", "xx"))
-            parts = {"n": nx * ny, "x": sx * ny, "y": nx * sy, "xx": qx * ny, "yy": nx * qy, "xy": sx * sy}
-        sums += [F.sum(value * others).alias(f"{part}_{i}_{j}") for part, value in parts.items()]
-    total = joined.agg(*sums)
-
-    def spread(i: int, j: int, square: str, a: str, b: str, size: float) -> Column:
-        n, s, p, q = (F.col(f"{part}_{i}_{j}") for part in ("n", square, a, b))
-        value = s - F.try_divide(p * q, n)
-        return F.when(F.abs(value) > CONSTANT * n * F.lit(size), value).otherwise(0.0)
+            parts = {
+                "n": f"{x}_n * {y}_n", "x": f"{x}_x * {y}_n", "y": f"{x}_n * {y}_x",
+                "xx": f"{x}_xx * {y}_n", "yy": f"{x}_n * {y}_xx", "xy": f"{x}_x * {y}_x",
+            }
+        met = "".join(f" * {name}_rows" for name in tables if name not in (owner[x], owner[y]))
+        sums += [f"sum(CAST({value}{met} AS DOUBLE)) AS {x}_{y}_{part}" for part, value in parts.items()]
+    total = joined.agg(*map(F.expr, sums))
+
+    def spread(pair: str, square: str, a: str, b: str, size: float) -> str:
+        value = f"({pair}_{square} - try_divide({pair}_{a} * {pair}_{b}, {pair}_n))"
+        return f"CASE WHEN abs{value} > {CONSTANT * size!r}D * {pair}_n THEN {value} ELSE 0D END"
 
     moments = []
-    for i, j in itertools.combinations_with_replacement(range(len(columns)), 2):
-        x, y = means[columns[i]], means[columns[j]]
-        moments += [
-            F.col(f"n_{i}_{j}").alias(f"n_{i}_{j}"),
-            spread(i, j, "xx", "x", "x", x * x).alias(f"sxx_{i}_{j}"),
-            spread(i, j, "yy", "y", "y", y * y).alias(f"syy_{i}_{j}"),
-            spread(i, j, "xy", "x", "y", 0.0).alias(f"sxy_{i}_{j}"),
-        ]
-    return total.select(*moments)
+    for x, y in pairs:
+        pair, at = f"{x}_{y}", f"{x[1:]}_{y[1:]}"
+        sxx = spread(pair, "xx", "x", "x", means[x] ** 2)
+        syy, sxy = (sxx, sxx) if x == y else (spread(pair, "yy", "y", "y", means[y] ** 2), spread(pair, "xy", "x", "y", 0.0))
+        moments += [f"{pair}_n AS n_{at}", f"{sxx} AS sxx_{at}", f"{syy} AS syy_{at}", f"{sxy} AS sxy_{at}"]
+    return total.selectExpr(*moments)
 
 
 def complete_moments(

@@ -48,18 +48,13 @@ def correlation_matrix(frame: DataFrame, cols=CORR_COLS) -> DataFrame:
 def correlations(moments: DataFrame, cols=CORR_COLS) -> DataFrame:
     """The matrix as rows from the one row of co-moments of every unordered pair."""
 
-    def corr(i: int, j: int) -> Column:
-        lo, hi = min(i, j), max(i, j)
-        n, sxx, syy, sxy = (F.col(f"{s}_{lo}_{hi}") for s in ("n", "sxx", "syy", "sxy"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        value = F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
-        return F.when(ok, value)
-
-    cells = [
-        F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), corr(i, j).cast("double").alias("corr"))
-        for i in range(len(cols))
-        for j in range(len(cols))
-    ]
+    def cell(i: int, j: int) -> Column:
+        pair = f"{min(i, j)}_{max(i, j)}"
+        value = "1D" if i == j else f"least(1D, greatest(-1D, sxy_{pair} / sqrt(sxx_{pair} * syy_{pair})))"
+        corr = F.expr(f"CASE WHEN n_{pair} >= 2 AND sxx_{pair} > 0 AND syy_{pair} > 0 THEN {value} END")
+        return F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), corr.alias("corr"))
+
+    cells = [cell(i, j) for i in range(len(cols)) for j in range(len(cols))]
     return moments.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 
 
