@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
@@ -206,33 +206,32 @@ class LabelStoreStream:
         )
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch's rows of each feed, then rebuild the months they touch."""
-        batch = batch.persist()
-        try:
-            touched = set()
-            # At most one row per feed and calendar month reaches the driver.
-            for feed, month in batch.select("feed", PARTITION).distinct().collect():
-                touched.add((feed, month))
-            for feed in {feed for feed, _ in touched}:
-                (
-                    batch.where(F.col("feed") == feed)
-                    .select(f"{feed}.*", F.lit(int(batch_id)).alias(BATCH))
-                    .hint("rebalance", F.col(PARTITION))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(PARTITION, BATCH)
-                    .parquet(self.store.path(self.SILVER[feed][0]))
-                )
-        finally:
-            batch.unpersist()
-        self.rebuild_months(month for _, month in touched)
+        """Clean and store a micro-batch's rows of each feed, then rebuild the months they touch.
+
+        The batch is read again for each feed rather than cached: cached rows take several
+        times the room of the files, and every task would read whole file splits of them."""
+        touched = set()
+        for feed, (table, clean, _) in self.SILVER.items():
+            stored = Observation()
+            (
+                clean(batch.where(F.col("feed") == feed).select(f"{feed}.*"))
+                .withColumn(BATCH, F.lit(int(batch_id)))
+                .hint("rebalance", F.col(PARTITION))
+                .observe(stored, F.collect_set(PARTITION).alias("months"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PARTITION, BATCH)
+                .parquet(self.store.path(table))
+            )
+            touched.update(stored.get.get("months") or ())  # nothing is observed of a feed without rows
+        self.rebuild_months(touched)
 
     def start(self, feed_dir: str, once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """One query over all three feeds, so a month never has two writers."""
         feeds = []
-        for feed, (_, clean, _) in self.SILVER.items():
-            rows = clean(calendar_rows(read_feed_stream(self.spark, feed_dir, feed, max_files_per_trigger)))
-            feeds.append(rows.select(F.lit(feed).alias("feed"), PARTITION, F.struct("*").alias(feed)))
+        for feed in self.SILVER:
+            rows = calendar_rows(read_feed_stream(self.spark, feed_dir, feed, max_files_per_trigger))
+            feeds.append(rows.select(F.lit(feed).alias("feed"), F.struct("*").alias(feed)))
         arriving = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
         writer = arriving.writeStream.foreachBatch(self._write).option(
             "checkpointLocation", checkpoint_path(self.store, "label_store")

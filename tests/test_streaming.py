@@ -55,6 +55,27 @@ def test_label_store_stream_takes_rows_of_all_feeds_in_any_order(spark, feed_dir
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
+def test_label_store_stream_never_caches_a_batch(spark, feed_dir, monkeypatch):
+    """Tasks read file splits and shuffled rows, however large a micro-batch is; here each holds some of the feeds."""
+
+    def refuse(frame, *level):
+        raise AssertionError("a micro-batch was cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    landing, job = fresh_dir(spark, "landing"), streaming.LabelStoreStream(spark, Store.fresh(spark))
+    for feeds in ((LEDGER,), (ATTRIBUTES, FINANCIALS)):
+        for feed in (LEDGER, ATTRIBUTES, FINANCIALS):
+            rows = read_feed(spark, feed_dir, feed).where(F.lit(feed in feeds))
+            if feed != LEDGER:  # features of the month in which loans taken with them get their label
+                rows = rows.withColumn("snapshot_date", F.add_months("snapshot_date", 6))
+            rows.write.mode("append").parquet(f"{landing}/{feed}.parquet")
+        streaming.run_until_caught_up(job.start(landing))
+        labels = job.read()
+        assert (labels.where("Annual_Income IS NOT NULL").count() > 0) == (FINANCIALS in feeds)
+    batch = jobs.gold_label_store(spark, landing)
+    assert labels.exceptAll(batch).count() == 0 and batch.exceptAll(labels).count() == 0
+
+
 def test_default_events_follow_late_and_correcting_rows(spark, feed_dir):
     """The newest rows arrive first; every later delivery changes what was reported."""
     landing, store = fresh_dir(spark, "landing"), Store.fresh(spark)
