@@ -141,7 +141,7 @@ def build_silver(
     for bronze in tables:
         silver = SILVER_OF_BRONZE[bronze]
         rows = SILVER_BUILDERS[silver](calendar_rows(read_bronze(spark, store, bronze), dates=days))
-        out[silver] = write_snapshots(rows, store.path(silver), days)
+        out[silver] = write_snapshots(rows, store.path(silver), days, by_month=True)
     log_stored_rows(spark, store, out)
     return out
 

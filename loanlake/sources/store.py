@@ -102,6 +102,7 @@ def write_snapshots(
     fmt: str = "parquet",
     extra_partitions: tuple[str, ...] = (),
     static: dict | None = None,
+    by_month: bool = False,
 ) -> dict:
     """Replace exactly the requested months of a snapshot-partitioned table.
 
@@ -109,14 +110,17 @@ def write_snapshots(
     by month; adaptive execution sizes the writing tasks by data, so a large
     month is written by many tasks and a small one leaves a single file.  One
     dynamic-overwrite write replaces the partitions that receive rows; per-month
-    row counts are gathered during that same write with ``observe``, after the
-    shuffle, so nothing is scanned twice and repeated map tasks count once.  A requested month that received no rows is then overwritten with
-    an empty dataset, so stale rows from an earlier run cannot survive.
+    row counts are gathered by the writing tasks with ``observe``, so nothing is
+    scanned twice and repeated tasks count once.  A requested month that received
+    no rows is then overwritten with an empty dataset, so stale rows from an
+    earlier run cannot survive.
 
     ``extra_partitions`` are partition columns written before the snapshot
     date (a label store keeps one folder per label definition); ``static``
     names their values for this write, which scopes the clearing of empty
-    months to that definition.
+    months to that definition.  ``by_month`` says that the rows come from files
+    of one month each, as those of a stored table do: they are then written by the
+    tasks that read them, without a shuffle.
 
     Returns ``{month: rows written}`` for every requested month.
     """
@@ -127,7 +131,8 @@ def write_snapshots(
         counts = [F.count_if(F.col(PARTITION) == F.lit(m)).alias(f"m{i}") for i, m in enumerate(months)]
     else:
         counts = [F.count(F.lit(1)).alias("m_none")]
-    observed = df.hint("rebalance", *[F.col(c) for c in (*extra_partitions, PARTITION)]).observe(obs, *counts)
+    gathered = df if by_month else df.hint("rebalance", *[F.col(c) for c in (*extra_partitions, PARTITION)])
+    observed = gathered.observe(obs, *counts)
     writer = (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

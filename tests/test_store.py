@@ -114,6 +114,20 @@ def test_large_month_is_written_by_several_tasks(spark):
     assert sizes[JAN] > 1 and sizes[FEB] == 1
 
 
+def test_silver_is_written_without_a_shuffle(spark, feed_dir):
+    """Stored bronze already lies by month, so no job of the cleaning has a second stage."""
+    store, sc = Store.fresh(spark), spark.sparkContext
+    landed = layers.land_bronze(spark, feed_dir, store)
+    sc.setJobGroup("silver", "clean stored bronze")
+    try:
+        cleaned = layers.build_silver(spark, store)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert {layers.SILVER_OF_BRONZE[table]: rows for table, rows in landed.items()} == cleaned
+    stages = [len(sc.statusTracker().getJobInfo(job).stageIds) for job in sc.statusTracker().getJobIdsForGroup("silver")]
+    assert stages and max(stages) == 1
+
+
 def test_tolerant_scan_skips_and_reports_a_broken_file(spark):
     from loanlake.sources.tolerant import tolerant_read, tolerant_scan_report
 
